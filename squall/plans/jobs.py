@@ -358,3 +358,60 @@ def approx_damage_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_heavy_hitter_labels(spark: SparkSession, base: str) -> DataFrame:
     return S.heavy_hitters(load_storm_tables(spark, base).events, "evtype", 0.01)
+
+
+def storm_impact_report(spark: SparkSession, base: str) -> DataFrame:
+    """Run the whole analysis into a folder kept per input; a rerun resumes from finished stages."""
+    from squall.plans.report import run_impact_report
+
+    output = stable_dir(spark, "storm_impact_report", f"{base.rstrip('/')}/storm_events.parquet")
+    return run_impact_report(load_storm_tables(spark, base), output)
+
+
+# ---------------------------------------------------------------- curation aids
+
+
+def label_spelling_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from squall.operators.spelling import spelling_clusters
+
+    return spelling_clusters(load_storm_tables(spark, base).events.select("evtype"))
+
+
+def learn_label_types(spark: SparkSession, base: str) -> DataFrame:
+    """Predict types for labels the curated map lacks; the held-out accuracy is logged."""
+    import logging
+
+    from squall.operators.learn import fit_label_model, predict_types
+
+    t = load_storm_tables(spark, base)
+    official = t.event_types.where(F.col("event_type") != L.DEFAULT_TYPE).select("event_type")
+    training = t.label_map.join(F.broadcast(official), "event_type")
+    fitted = fit_label_model(training)
+    logging.getLogger("squall.learn").warning(
+        "label model: %d training spellings, held-out accuracy %s on %d spellings",
+        fitted.n_train, fitted.holdout_accuracy, fitted.n_holdout,
+    )
+    unknown = t.events.select("evtype").join(L.lookup_side(t.label_map.select("evtype").distinct()), "evtype", "left_anti")
+    return predict_types(fitted, unknown)
+
+
+def event_location_clusters(spark: SparkSession, base: str, cell_deg: float = 1.0,
+                            min_share: float = 0.002) -> DataFrame:
+    """Dense areas of begin points; a cell is dense with at least ``min_share`` of located reports (and 5)."""
+    from squall.operators.geo import dense_areas, located
+
+    ev = load_storm_tables(spark, base).events
+    n_located = located(ev).count()
+    return dense_areas(ev, cell_deg, max(5, int(n_located * min_share)))
+
+
+def casualty_outlier_events(spark: SparkSession, base: str) -> DataFrame:
+    from squall.operators.outliers import implausible_values, unusable_counts
+
+    t = load_storm_tables(spark, base)
+    clean = storm.clean_events(t.events, t.label_map, t.magnitude_codes, extra=("refnum",))
+    clean = clean.withColumn("casualties", U.casualties())
+    typed = L.normalize_labels(t.events.select("refnum", "evtype", "fatalities", "injuries"), t.label_map)
+    return implausible_values(clean, ["casualties", "prop_dmg", "crop_dmg"]).unionByName(
+        unusable_counts(typed, ["fatalities", "injuries"])
+    )
