@@ -13,19 +13,17 @@ from pyspark.sql import functions as F
 
 from squall.functions.numbers import exact_amount
 from squall.functions.text import level_order_key
-from squall.operators.common import lookup_side
+from squall.operators.common import inline_map, lookup_side
 
 # The damage kinds and the raw (amount, code) columns they come from.
 DAMAGE_COLUMNS = {"property": ("propdmg", "propdmgexp"), "crop": ("cropdmg", "cropdmgexp")}
 
 
-def code_table(codes: DataFrame, damage: str) -> DataFrame:
-    """``code, multiplier`` of one damage kind, each code once."""
-    return (
-        codes.where(F.col("damage") == damage)
-        .select("code", "multiplier")
-        .dropDuplicates(["code"])
-    )
+def code_table(codes: DataFrame, damage: str, as_set: bool = True) -> DataFrame:
+    """``code, multiplier`` of one damage kind; repeated rows are copies and,
+    with ``as_set``, count once."""
+    table = codes.where(F.col("damage") == damage).select("code", "multiplier")
+    return table.distinct() if as_set else table
 
 
 def _codes_long(events: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
@@ -87,13 +85,28 @@ def assign_by_level_order(events: DataFrame, codes: DataFrame,
     )
 
 
+def multiplier_of(codes: DataFrame, damage: str, code: str):
+    """Column expression for the multiplier of ``code`` (null when unlisted), or None
+    when the kind has too many codes to inline."""
+    table = inline_map(code_table(codes, damage, as_set=False), "code", "multiplier")
+    if table is None:
+        return None
+    return F.when(F.col(code).isNotNull(), F.try_element_at(table, F.col(code)))
+
+
 def attach_multiplier(events: DataFrame, codes: DataFrame, damage: str,
                       amount: str, code: str, how: str = "inner") -> DataFrame:
     """Add ``multiplier`` for the row's code of one damage kind.
 
     ``how='inner'`` drops rows whose code is null or unlisted; ``'left'``
-    keeps them with a null multiplier.
+    keeps them with a null multiplier.  A code list of a few dozen entries is
+    inlined as a literal map (a projection, no join); a longer one is joined
+    as a broadcast lookup.
     """
+    inline = multiplier_of(codes, damage, code)
+    if inline is not None:
+        out = events.withColumn("multiplier", inline)
+        return out.where(F.col("multiplier").isNotNull()) if how == "inner" else out
     table = lookup_side(code_table(codes, damage).withColumnRenamed("code", "_code"))
     return events.join(table, events[code] == table["_code"], how).drop("_code")
 

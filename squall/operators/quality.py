@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from squall.functions.numbers import INT_MAX, INT_MIN
 from squall.operators.common import distinct_lookup, lookup_side
-from squall.operators.magnitudes import DAMAGE_COLUMNS, code_table
+from squall.operators.magnitudes import DAMAGE_COLUMNS, code_table, multiplier_of
 
 
 def with_code_flags(raw: DataFrame, codes: DataFrame,
@@ -22,6 +22,10 @@ def with_code_flags(raw: DataFrame, codes: DataFrame,
     """Add ``_listed_<kind>``: whether the row's code is listed for that kind."""
     out = raw
     for kind, (_, code) in columns.items():
+        inline = multiplier_of(codes, kind, code)
+        if inline is not None:
+            out = out.withColumn(f"_listed_{kind}", inline.isNotNull())
+            continue
         table = lookup_side(
             code_table(codes, kind).select(F.col("code").alias(f"_c_{kind}"), F.lit(True).alias(f"_listed_{kind}"))
         )

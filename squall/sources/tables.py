@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,22 +12,36 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
-@dataclass(frozen=True)
 class StormTables:
-    """The raw event records and the four lookups that clean them."""
+    """The raw event records and the four lookups that clean them.
 
-    events: DataFrame
-    label_map: DataFrame
-    event_types: DataFrame
-    rank_codes: DataFrame
-    magnitude_codes: DataFrame
+    Tables are opened on first use, so a job only lists the files it reads.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return read_table(self.spark, self.base, "storm_events")
+
+    @cached_property
+    def label_map(self) -> DataFrame:
+        return read_table(self.spark, self.base, "label_map")
+
+    @cached_property
+    def event_types(self) -> DataFrame:
+        return read_table(self.spark, self.base, "event_types")
+
+    @cached_property
+    def rank_codes(self) -> DataFrame:
+        return read_table(self.spark, self.base, "rank_codes")
+
+    @cached_property
+    def magnitude_codes(self) -> DataFrame:
+        return read_table(self.spark, self.base, "magnitude_codes")
 
 
 def load_storm_tables(spark: SparkSession, base: str) -> StormTables:
-    return StormTables(
-        events=read_table(spark, base, "storm_events"),
-        label_map=read_table(spark, base, "label_map"),
-        event_types=read_table(spark, base, "event_types"),
-        rank_codes=read_table(spark, base, "rank_codes"),
-        magnitude_codes=read_table(spark, base, "magnitude_codes"),
-    )
+    return StormTables(spark, base)
