@@ -415,3 +415,22 @@ def casualty_outlier_events(spark: SparkSession, base: str) -> DataFrame:
     return implausible_values(clean, ["casualties", "prop_dmg", "crop_dmg"]).unionByName(
         unusable_counts(typed, ["fatalities", "injuries"])
     )
+
+
+def mapping_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """How often the frequency-rank codebook gives a raw row the same type as the curated map.
+
+    One row per curated type (``Unmapped`` included): raw rows, rows on which
+    the two label maps agree, and the agreement share.  A low share marks the
+    types where the positional codebook should not be trusted.
+    """
+    t = load_storm_tables(spark, base)
+    size = t.rank_codes.count()
+    ranked = L.top_label_map(t.events, t.rank_codes, t.event_types).withColumnRenamed("event_type", "rank_type")
+    default = L.default_type_name(t.event_types)
+    rows = L.normalize_labels(t.events.select("evtype"), t.label_map)
+    rows = L.normalize_labels(rows, ranked.withColumnRenamed("rank_type", "event_type"), out="rank_type",
+                              default=default, mapping_bound=size)
+    return Q.share_of(rows, F.col("event_type") == F.col("rank_type"), ["event_type"]).select(
+        "event_type", "n_rows", F.col("n_unmapped").alias("n_agree"), F.col("share").alias("agreement")
+    )

@@ -444,6 +444,17 @@ WHERE NOT f.late AND f.event_date > DATE '1992-12-31'
 GROUP BY 1, 2
 """
 
+MAPPING_AGREEMENT_SQL = _RANKED_LABELS + """
+SELECT coalesce(m.event_type, 'Unmapped') AS event_type, count(*) AS n_rows,
+       count(*) FILTER (WHERE coalesce(m.event_type, 'Unmapped') = t.event_type) AS n_agree,
+       CAST(count(*) FILTER (WHERE coalesce(m.event_type, 'Unmapped') = t.event_type) AS DOUBLE) / count(*)
+         AS agreement
+FROM storm_events s
+LEFT JOIN (SELECT DISTINCT evtype, event_type FROM label_map) m ON s.evtype = m.evtype
+JOIN k ON s.evtype = k.evtype JOIN event_types t ON k.type_key = t.type_key
+GROUP BY 1
+"""
+
 
 def statements() -> dict[str, str]:
     """Job name to statement, for every job that has one."""
