@@ -455,6 +455,25 @@ JOIN k ON s.evtype = k.evtype JOIN event_types t ON k.type_key = t.type_key
 GROUP BY 1
 """
 
+# Level order of magnitude codes: '-', '?', '+', other symbols by code point,
+# digits, then letters with lower case before upper case; shorter prefix first.
+_LEVEL_KEY = """list_transform(CASE WHEN code = '' THEN [] ELSE string_split(code, '') END, lambda ch:
+  CASE WHEN ch = '-' THEN 0 WHEN ch = '?' THEN 1 WHEN ch = '+' THEN 2
+       WHEN regexp_matches(ch, '^[0-9]$') THEN 2000000 + unicode(ch)
+       WHEN regexp_matches(ch, '^[a-z]$') THEN 3000000 + (unicode(ch) - 97) * 2
+       WHEN regexp_matches(ch, '^[A-Z]$') THEN 3000000 + (unicode(lower(ch)) - 97) * 2 + 1
+       ELSE 10 + unicode(ch) END)"""
+
+SORT_COLLATED_SQL = f"""
+WITH levels AS (
+  SELECT DISTINCT 'property' AS damage, propdmgexp AS code FROM storm_events WHERE propdmgexp IS NOT NULL
+  UNION SELECT DISTINCT 'crop', cropdmgexp FROM storm_events WHERE cropdmgexp IS NOT NULL
+)
+SELECT damage, code,
+       CAST(row_number() OVER (PARTITION BY damage ORDER BY {_LEVEL_KEY}, code) AS INTEGER) AS position
+FROM levels
+"""
+
 
 def statements() -> dict[str, str]:
     """Job name to statement, for every job that has one."""
