@@ -434,3 +434,77 @@ def mapping_agreement(spark: SparkSession, base: str) -> DataFrame:
     return Q.share_of(rows, F.col("event_type") == F.col("rank_type"), ["event_type"]).select(
         "event_type", "n_rows", F.col("n_unmapped").alias("n_agree"), F.col("share").alias("agreement")
     )
+
+
+# ---------------------------------------------------------------- column steps of the cleaning
+#
+# The cleaning is a chain of column steps.  Spark already has the verbs
+# (``withColumns``, ``drop``, ``withColumnsRenamed``), so these jobs call them
+# directly on the raw records to expose each step's result on its own.
+
+RAW_ANALYSIS = ["refnum", "bgn_date", "evtype", "fatalities", "injuries", "propdmg", "propdmgexp", "cropdmg",
+                "cropdmgexp"]
+
+
+def _raw(spark: SparkSession, base: str) -> DataFrame:
+    return load_storm_tables(spark, base).events.select(*RAW_ANALYSIS)
+
+
+def derive_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Append the parsed ``date`` and replace both counts by their integer form in place."""
+    return _raw(spark, base).withColumns({
+        "date": parse_mdy_date("bgn_date"),
+        "fatalities": truncate_to_int("fatalities"),
+        "injuries": truncate_to_int("injuries"),
+    })
+
+
+def drop_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Drop the raw date text and both damage pairs once they have been turned into clean columns."""
+    return _raw(spark, base).drop("bgn_date", "propdmg", "propdmgexp", "cropdmg", "cropdmgexp")
+
+
+def rename_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Give the raw label and the damage amounts names that say what they hold."""
+    return _raw(spark, base).withColumnsRenamed(
+        {"evtype": "raw_label", "propdmg": "prop_amount", "cropdmg": "crop_amount"}
+    )
+
+
+def parse_timestamp(spark: SparkSession, base: str) -> DataFrame:
+    """Each raw row's begin-date text and its wall-clock timestamp (null when invalid)."""
+    return _raw(spark, base).select("refnum", "bgn_date", parse_mdy_timestamp("bgn_date").alias("event_ts"))
+
+
+def timestamp_to_date(spark: SparkSession, base: str) -> DataFrame:
+    """Each raw row's begin-date text and its calendar date, the time of day dropped."""
+    return _raw(spark, base).select("refnum", "bgn_date", parse_mdy_timestamp("bgn_date").cast("date").alias("event_date"))
+
+
+def extract_year(spark: SparkSession, base: str) -> DataFrame:
+    """Each raw row's begin-date text and the year of its event date."""
+    return _raw(spark, base).select("refnum", "bgn_date", F.year(parse_mdy_date("bgn_date")).cast("int").alias("year"))
+
+
+def cast_to_integer(spark: SparkSession, base: str) -> DataFrame:
+    """Each raw row's casualty values and their integer counts (truncated; null when out of range)."""
+    return _raw(spark, base).select(
+        "refnum", "fatalities", truncate_to_int("fatalities").alias("fatalities_int"),
+        "injuries", truncate_to_int("injuries").alias("injuries_int"),
+    )
+
+
+def multiply_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Property amount, code and multiplier of each raw row with a listed code, and the dollars."""
+    from squall.functions.numbers import exact_amount
+
+    joined = _multiplier(spark, base, "property")
+    return joined.withColumn("dollars", exact_amount("amount", "multiplier").cast("double"))
+
+
+def scale_units(spark: SparkSession, base: str) -> DataFrame:
+    """Per-type totals since 1993 in report units: casualties in thousands, dollars in billions."""
+    totals = storm.impact_totals(_recent(spark, base))
+    return totals.select(
+        "event_type", *[(F.col(m).cast("double") / F.lit(storm.UNITS[m])).alias(m) for m in storm.MEASURES]
+    )

@@ -474,6 +474,40 @@ SELECT damage, code,
 FROM levels
 """
 
+_RAW = """SELECT refnum, bgn_date, evtype, fatalities, injuries, propdmg, propdmgexp, cropdmg, cropdmgexp
+FROM storm_events"""
+
+DERIVE_COLUMNS_SQL = f"""
+SELECT refnum, bgn_date, evtype, {AS_INT.format(c="fatalities")} AS fatalities, {AS_INT.format(c="injuries")} AS injuries,
+       propdmg, propdmgexp, cropdmg, cropdmgexp, {EVENT_DATE.format(c="bgn_date")} AS date
+FROM storm_events
+"""
+DROP_COLUMNS_SQL = "SELECT refnum, evtype, fatalities, injuries FROM storm_events"
+RENAME_COLUMNS_SQL = """
+SELECT refnum, bgn_date, evtype AS raw_label, fatalities, injuries, propdmg AS prop_amount, propdmgexp,
+       cropdmg AS crop_amount, cropdmgexp FROM storm_events
+"""
+PARSE_TIMESTAMP_SQL = f"SELECT refnum, bgn_date, {EVENT_TS.format(c='bgn_date')} AS event_ts FROM storm_events"
+TIMESTAMP_TO_DATE_SQL = f"SELECT refnum, bgn_date, {EVENT_DATE.format(c='bgn_date')} AS event_date FROM storm_events"
+EXTRACT_YEAR_SQL = f"""
+SELECT refnum, bgn_date, CAST(year({EVENT_DATE.format(c='bgn_date')}) AS INTEGER) AS year FROM storm_events
+"""
+CAST_TO_INTEGER_SQL = f"""
+SELECT refnum, fatalities, {AS_INT.format(c="fatalities")} AS fatalities_int,
+       injuries, {AS_INT.format(c="injuries")} AS injuries_int FROM storm_events
+"""
+MULTIPLY_COLUMNS_SQL = """
+SELECT s.refnum, s.propdmg AS amount, s.propdmgexp AS code, CAST(c.multiplier AS BIGINT) AS multiplier,
+       CAST(CAST(s.propdmg AS DECIMAL(20,2)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DOUBLE) AS dollars
+FROM storm_events s JOIN (SELECT DISTINCT code, multiplier FROM magnitude_codes WHERE damage = 'property') c
+  ON s.propdmgexp = c.code
+"""
+SCALE_UNITS_SQL = CLEAN_CTE + """
+SELECT event_type, CAST(fatalities AS DOUBLE) / 1000.0 AS fatalities, CAST(injuries AS DOUBLE) / 1000.0 AS injuries,
+       CAST(prop_dmg AS DOUBLE) / 1000000000.0 AS prop_dmg, CAST(crop_dmg AS DOUBLE) / 1000000000.0 AS crop_dmg
+FROM totals
+"""
+
 
 def statements() -> dict[str, str]:
     """Job name to statement, for every job that has one."""
