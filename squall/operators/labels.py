@@ -1,7 +1,7 @@
 """Event labels: frequencies, frequency-rank codebooks and label maps.
 
 Raw labels are free text.  They are mapped to an official taxonomy either by
-a curated ``(label, type)`` table or, as the original analysis did, by a
+a curated ``(label, type)`` table or by a
 codebook that gives the i-th most frequent label the i-th key.  Either way the
 work is done on the distinct labels, never on the fact rows: the fact table
 meets the resulting map once, in a broadcast hash join.

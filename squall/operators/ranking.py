@@ -19,8 +19,8 @@ def grouped_totals(df: DataFrame, by: str | Sequence[str], measures: Sequence[st
                    skip_nulls: bool = False) -> DataFrame:
     """Sum each measure per group.
 
-    By default a group's total is null when any of its values is null, as an
-    unguarded sum is in the original analysis; ``skip_nulls=True`` gives SQL
+    By default a group's total is null when any of its values is null (a
+    missing value makes the total unknown); ``skip_nulls=True`` gives SQL
     behaviour.  Decimal inputs stay exact.
     """
     keys = [by] if isinstance(by, str) else list(by)
