@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 MDY_HMS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
 
-def _part(text: Column, i: int) -> Column:
-    return F.regexp_extract(text, MDY_HMS, i).cast("int")
-
-
 def parse_mdy_timestamp(text: Column | str) -> Column:
-    """``timestamp_ntz`` of the text, or null when it is not a valid date-time."""
+    """``timestamp_ntz`` of the text, or null when it is not a valid date-time.
+
+    One regular-expression test checks the shape; the six numbers are then
+    read from a single split, and ``try_make_timestamp_ntz`` rejects
+    impossible dates and times.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_make_timestamp_ntz(
-        _part(t, 3), _part(t, 1), _part(t, 2), _part(t, 4), _part(t, 5), _part(t, 6)
-    )
+    parts = F.split(t, "[/ :]")
+    # ``get`` and ``try_cast`` never raise, so the parts are safe to compute
+    # even where the optimizer evaluates them ahead of the shape test.
+    n = [F.get(parts, i).try_cast("int") for i in range(6)]
+    parsed = F.try_make_timestamp_ntz(n[2], n[0], n[1], n[3], n[4], n[5])
     return F.when(t.rlike(MDY_HMS), parsed)
 
 
