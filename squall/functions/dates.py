@@ -13,24 +13,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One- or two-digit month/day, four-digit year, one- or two-digit h:m:s.
-MDY_HMS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# One- or two-digit month/day, four-digit year, one- or two-digit h:m:s, and
+# nothing after it (``\z``: a trailing line break is extra text too).
+MDY_HMS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2})\z"
+# The same fields rearranged as ``YYYY-M-D h:m:s``, which a cast reads.
+ISO_ORDER = "$3-$1-$2 $4:$5:$6"
 
 
 def parse_mdy_timestamp(text: Column | str) -> Column:
     """``timestamp_ntz`` of the text, or null when it is not a valid date-time.
 
-    One regular-expression test checks the shape; the six numbers are then
-    read from a single split, and ``try_make_timestamp_ntz`` rejects
-    impossible dates and times.
+    The shape test and the rearrangement into ISO order are single regular
+    expression passes; the cast to ``timestamp_ntz`` then rejects impossible
+    dates and times (2/30, hour 24) and never shifts by a time zone.
     """
     t = F.col(text) if isinstance(text, str) else text
-    parts = F.split(t, "[/ :]")
-    # ``get`` and ``try_cast`` never raise, so the parts are safe to compute
-    # even where the optimizer evaluates them ahead of the shape test.
-    n = [F.get(parts, i).try_cast("int") for i in range(6)]
-    parsed = F.try_make_timestamp_ntz(n[2], n[0], n[1], n[3], n[4], n[5])
-    return F.when(t.rlike(MDY_HMS), parsed)
+    return F.when(t.rlike(MDY_HMS), F.regexp_replace(t, MDY_HMS, ISO_ORDER).try_cast("timestamp_ntz"))
 
 
 def parse_mdy_date(text: Column | str) -> Column:

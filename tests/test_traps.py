@@ -72,7 +72,8 @@ def test_unknown_codes(spark):
 
 def test_dates(spark):
     texts = ["4/18/1950 0:00:00", "04/08/1950 00:00:00", "2/30/1995 0:00:00", "4/18/1950", "", None,
-             "1995-04-08", "4/9/1990 24:05:00", "4/9/1990 0:05:00 x", " 4/9/1990 0:05:00", "12/31/1992 23:59:59"]
+             "1995-04-08", "4/9/1990 24:05:00", "4/9/1990 0:05:00 x", " 4/9/1990 0:05:00", "12/31/1992 23:59:59",
+             "4/9/1990 0:05:00\n", "2/29/1900 0:00:00", "1/1/12345 0:00:00", "2/29/2000 1:2:3"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     for zone in ["UTC", "Asia/Tokyo", "America/Los_Angeles"]:
         spark.conf.set("spark.sql.session.timeZone", zone)
@@ -81,7 +82,7 @@ def test_dates(spark):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert got == [dt.date(1950, 4, 18), dt.date(1950, 4, 8), None, None, None, None, None, None, None, None,
-                       dt.date(1992, 12, 31)]
+                       dt.date(1992, 12, 31), None, None, None, dt.date(2000, 2, 29)]
     ts = df.select(parse_mdy_timestamp("t").alias("ts")).schema["ts"].dataType
     assert isinstance(ts, T.TimestampNTZType)
 
