@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from squall.functions.dates import parse_mdy_date
 from squall.operators.common import distinct_lookup, lookup_side
+from squall.operators.prefix import global_row_number
 
 DEFAULT_KEY = 49
 DEFAULT_TYPE = "Unmapped"
@@ -37,21 +38,14 @@ def _tie_order(label: str):
 def rank_by_frequency(freq: DataFrame, label: str = "evtype", n: str = "n") -> DataFrame:
     """Add ``rank``: 1 for the most frequent label, dense, no gaps.
 
-    A single global window would send every label to one task.  Instead the
-    rank is split into the number of labels with a larger count (a running sum
-    over the distinct count values, of which there are at most sqrt(2 * rows))
-    plus the position among labels with the same count (a window partitioned
-    by the count).
+    Labels are distinct, so (count descending, tie order) is a total order and
+    the rank is the row's place in it.  A single global window would send every
+    label to one task, and a window per count would send every label seen once
+    to one task; :func:`global_row_number` numbers the rows in a range-
+    partitioned sort instead.
     """
-    by_n = freq.groupBy(n).agg(F.count(F.lit(1)).alias("_k"))
-    before = Window.orderBy(F.col(n).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = by_n.select(n, F.coalesce(F.sum("_k").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(n).orderBy(*_tie_order(label))
-    return (
-        freq.join(offsets, n)
-        .withColumn("rank", (F.col("_before") + F.row_number().over(within)).cast("int"))
-        .drop("_before")
-    )
+    ranked = global_row_number(freq, [F.col(n).desc(), *_tie_order(label)], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def assign_by_frequency_rank(

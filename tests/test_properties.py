@@ -45,3 +45,21 @@ def test_totals_add_up_and_ignore_partitioning(spark, data, parts):
         if len(complete) == len(totals):
             grand = sum((r[m] for r in recent.collect() if r[m] is not None), Decimal(0))
             assert sum(complete, Decimal(0)) == grand
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), st.text(alphabet="aAbB c", max_size=4)),
+                          st.sampled_from([1, 1, 1, 2, 5])), max_size=60),
+       st.integers(min_value=1, max_value=9))
+def test_frequency_rank_matches_a_plain_sort(spark, data, parts):
+    from squall.operators import labels as L
+
+    counts = {}
+    for label, n in data:
+        counts[label] = counts.get(label, 0) + n
+    rows = [(label,) for label, n in counts.items() for _ in range(n)]
+    events = spark.createDataFrame(rows, "evtype string").repartition(parts)
+    got = {r["evtype"]: r["rank"] for r in L.rank_by_frequency(L.label_frequency(events)).collect()}
+    # Most frequent first; ties by lower-cased label, then label; a null label sorts first among its ties.
+    order = sorted(counts, key=lambda s: (-counts[s], s is not None, (s or "").lower(), s or ""))
+    assert got == {label: i + 1 for i, label in enumerate(order)}
