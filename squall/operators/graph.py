@@ -1,10 +1,13 @@
 """Connected components of a graph held as an edge table.
 
-Minimum-label propagation: every node starts with its own id as its
-component; each round a node takes the smallest component among itself and
-its neighbours.  Rounds run until no label changes, which takes as many
-rounds as the longest shortest path, so callers should hand in edges that
-keep paths short (a star per group rather than a chain).  Each round's labels
+Minimum-label propagation with pointer jumping: every node starts with its
+own id as its component; each round a node takes the smallest component
+among itself and its neighbours, and then the current component of that
+component (a node's label is always a node of its own component, so this is
+safe).  The jump lets labels travel along a path faster than one edge per
+round, so long chains need far fewer rounds than their length; callers should
+still hand in edges that keep paths short (a star per group rather than a
+chain).  Rounds run until no label changes.  Each round's labels
 are checkpointed to the shared checkpoint folder, so lineage stays flat and a
 lost executor only costs the current round.
 """
@@ -22,6 +25,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
     """``node, component`` where ``component`` is the smallest node id of its component.
 
     ``edges`` is read as undirected; self-loops and repeats are harmless.
+    ``max_rounds`` only guards against a runaway loop: the job fails rather
+    than return labels that have not settled.
     """
     spark = nodes.sparkSession
     work_root(spark)
@@ -35,9 +40,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
     labels = nodes.select(F.col(node).alias("a")).distinct().withColumn("c", F.col("a")).checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels, "a").groupBy(F.col("b").alias("a")).agg(F.min("c").alias("_offer"))
+        stepped = labels.join(offered, "a", "left").select(
+            "a", F.col("c").alias("_old"), F.least("c", F.coalesce("_offer", "c")).alias("_step")
+        )
+        via = labels.select(F.col("a").alias("_step"), F.col("c").alias("_via"))
         updated = (
-            labels.join(offered, "a", "left")
-            .select("a", F.col("c").alias("_old"), F.least("c", F.coalesce("_offer", "c")).alias("c"))
+            stepped.join(via, "_step", "left")
+            .select("a", "_old", F.least("_step", F.coalesce("_via", "_step")).alias("c"))
             .checkpoint()
         )
         changed = updated.where(F.col("c") != F.col("_old")).limit(1).count()

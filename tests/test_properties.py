@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from squall.plans import storm
@@ -63,3 +64,40 @@ def test_frequency_rank_matches_a_plain_sort(spark, data, parts):
     # Most frequent first; ties by lower-cased label, then label; a null label sorts first among its ties.
     order = sorted(counts, key=lambda s: (-counts[s], s is not None, (s or "").lower(), s or ""))
     assert got == {label: i + 1 for i, label in enumerate(order)}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=40), st.integers(0, 40))
+def test_components_match_a_union_find(spark, pairs, extra_nodes):
+    from squall.operators.graph import connected_components
+
+    nodes = sorted({n for p in pairs for n in p} | set(range(extra_nodes)))
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    node_df = spark.createDataFrame([(n,) for n in nodes], "id int")
+    edge_df = spark.createDataFrame(pairs, "src int, dst int")
+    got = {r["id"]: r["component"] for r in connected_components(node_df, edge_df).collect()}
+    members = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    assert got == {n: min(members[find(n)]) for n in nodes}
+
+
+def test_components_of_a_long_chain(spark):
+    from squall.operators.graph import connected_components
+
+    n = 200
+    nodes = spark.range(n).select(F.col("id").cast("int").alias("id"))
+    # A path 199 - 198 - ... - 0 with a second path from 300 upward hanging off its far end.
+    edges = spark.createDataFrame([(i, i - 1) for i in range(1, n)] + [(199, 300), (300, 301)], "src int, dst int")
+    got = connected_components(nodes, edges, max_rounds=40).collect()
+    assert {r["component"] for r in got} == {0}
+    assert len(got) == n
