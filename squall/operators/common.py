@@ -56,11 +56,11 @@ def inline_map(table: DataFrame, key: str, value: str, limit: int = INLINE_ROW_L
     different values is not a lookup and gives None.  The rows of the same
     lookup plan are fetched once per session.
     """
-    pairs_of = table.select(key, value)
+    pairs_of = table.select(key, value).distinct()
     cache_key = (id(table.sparkSession), pairs_of.semanticHash())
     if cache_key not in _inlined:
-        _inlined[cache_key] = [tuple(r) for r in pairs_of.limit(4 * limit + 1).collect()]
-    rows = sorted(set(_inlined[cache_key]), key=repr)
+        _inlined[cache_key] = [tuple(r) for r in pairs_of.limit(limit + 1).collect()]
+    rows = sorted(_inlined[cache_key], key=repr)
     if len(rows) > limit or len({r[0] for r in rows}) != len(rows):
         return None
     if not rows:

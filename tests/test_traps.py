@@ -154,3 +154,15 @@ def test_clean_keeps_repeated_rows_and_blank_codes(spark):
                                magnitude_codes(spark))
     got = clean.collect()
     assert len(got) == 2 and all(r["event_type"] == "Unmapped" and r["prop_dmg"] == 0 for r in got)
+
+
+def test_inline_lookup_sees_every_key_behind_many_copies(spark):
+    from squall.operators.common import inline_map
+
+    rows = [("A", 1)] * 150 + [("B", 2)] * 150 + [("C", 3)]
+    table = spark.createDataFrame(rows, "code string, multiplier int").repartition(1)
+    m = inline_map(table, "code", "multiplier")
+    assert m is not None
+    probe = spark.createDataFrame([("A",), ("B",), ("C",), ("D",)], "code string")
+    got = {r["code"]: r["m"] for r in probe.select("code", F.try_element_at(m, F.col("code")).alias("m")).collect()}
+    assert got == {"A": 1, "B": 2, "C": 3, "D": None}
