@@ -9,7 +9,10 @@ round, so long chains need far fewer rounds than their length; callers should
 still hand in edges that keep paths short (a star per group rather than a
 chain).  Rounds run until no label changes.  Each round's labels
 are checkpointed to the shared checkpoint folder, so lineage stays flat and a
-lost executor only costs the current round.
+lost executor only costs the current round.  Edges and labels are both
+hash-partitioned by node before they are checkpointed, and a checkpoint keeps
+that partitioning, so the per-round join of edges to labels runs in place:
+the edge table, the largest input, is shuffled once rather than every round.
 """
 
 from __future__ import annotations
@@ -30,14 +33,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
     """
     spark = nodes.sparkSession
     work_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = (
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
         .where(F.col("a") != F.col("b"))
         .distinct()
+        .repartition(parts, "a")
         .checkpoint()
     )
-    labels = nodes.select(F.col(node).alias("a")).distinct().withColumn("c", F.col("a")).checkpoint()
+    labels = nodes.select(F.col(node).alias("a")).distinct().withColumn("c", F.col("a")).repartition(parts, "a").checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels, "a").groupBy(F.col("b").alias("a")).agg(F.min("c").alias("_offer"))
         stepped = labels.join(offered, "a", "left").select(
@@ -47,6 +52,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
         updated = (
             stepped.join(via, "_step", "left")
             .select("a", "_old", F.least("_step", F.coalesce("_via", "_step")).alias("c"))
+            .repartition(parts, "a")
             .checkpoint()
         )
         changed = updated.where(F.col("c") != F.col("_old")).limit(1).count()
