@@ -29,7 +29,8 @@ clean AS (
          {AS_INT.format(c="s.injuries")} AS injuries,
          CAST(s.propdmg AS DECIMAL(20,2)) * CAST(pc.multiplier AS DECIMAL(10,0)) AS prop_dmg,
          CAST(s.cropdmg AS DECIMAL(20,2)) * CAST(cc.multiplier AS DECIMAL(10,0)) AS crop_dmg,
-         s.state AS state
+         s.state AS state,
+         s.f_scale AS f_scale
   FROM storm_events s
   LEFT JOIN lm ON s.evtype = lm.evtype
   JOIN pc ON s.propdmgexp = pc.code
@@ -400,6 +401,18 @@ SELECT CAST(floor(year(date) / 10) * 10 AS INTEGER) AS decade, event_type,
 FROM clean WHERE date IS NOT NULL GROUP BY 1, 2
 """
 
+IMPACT_BY_FUJITA_RATING_SQL = CLEAN_CTE + """
+SELECT CAST(f_scale AS INTEGER) AS f_scale, count(*) AS n_events,
+       count(*) FILTER (WHERE coalesce(fatalities, 0) + coalesce(injuries, 0) > 0) AS n_harmful,
+       CAST(coalesce(sum(fatalities), 0) AS BIGINT) AS fatalities,
+       CAST(coalesce(sum(injuries), 0) AS BIGINT) AS injuries,
+       CAST(sum(CAST(coalesce(fatalities, 0) AS BIGINT) + coalesce(injuries, 0)) AS DOUBLE) / count(*)
+         AS casualties_per_event,
+       CAST(coalesce(sum(prop_dmg), 0) AS DOUBLE) / 1000000000.0 AS prop_dmg_bn,
+       CAST(coalesce(sum(crop_dmg), 0) AS DOUBLE) / 1000000000.0 AS crop_dmg_bn
+FROM recent WHERE f_scale IS NOT NULL GROUP BY 1
+"""
+
 STAGE_RAW_EVENTS_SQL = f"""
 SELECT *, {EVENT_DATE.format(c="bgn_date")} AS event_date,
        CAST(year({EVENT_DATE.format(c="bgn_date")}) AS INTEGER) AS event_year
