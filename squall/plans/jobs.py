@@ -343,6 +343,11 @@ def damage_by_decade(spark: SparkSession, base: str) -> DataFrame:
     return U.damage_by_decade(_clean(spark, base))
 
 
+def impact_by_state(spark: SparkSession, base: str) -> DataFrame:
+    """Casualties and damage per state since 1993, to show where severe weather costs most."""
+    return U.impact_by_state(_recent(spark, base, extra=("state",)))
+
+
 def impact_by_fujita_rating(spark: SparkSession, base: str) -> DataFrame:
     """Harm and damage per tornado intensity rating since 1993, to show how both grow with the rating."""
     return U.impact_by_rating(_recent(spark, base, extra=("f_scale",)))

@@ -413,6 +413,15 @@ SELECT CAST(f_scale AS INTEGER) AS f_scale, count(*) AS n_events,
 FROM recent WHERE f_scale IS NOT NULL GROUP BY 1
 """
 
+IMPACT_BY_STATE_SQL = CLEAN_CTE + """
+SELECT state, count(*) AS n_events,
+       CAST(coalesce(sum(fatalities), 0) AS BIGINT) AS fatalities,
+       CAST(coalesce(sum(injuries), 0) AS BIGINT) AS injuries,
+       CAST(coalesce(sum(prop_dmg), 0) AS DOUBLE) / 1000000000.0 AS prop_dmg_bn,
+       CAST(coalesce(sum(crop_dmg), 0) AS DOUBLE) / 1000000000.0 AS crop_dmg_bn
+FROM recent GROUP BY 1
+"""
+
 STAGE_RAW_EVENTS_SQL = f"""
 SELECT *, {EVENT_DATE.format(c="bgn_date")} AS event_date,
        CAST(year({EVENT_DATE.format(c="bgn_date")}) AS INTEGER) AS event_year
