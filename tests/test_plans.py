@@ -37,3 +37,19 @@ def test_scan_reads_only_needed_columns(spark, base):
 def test_no_python_udf_anywhere_in_cleaning(spark, base):
     text = _plan(jobs.clean_events(spark, base))
     assert "PythonUDF" not in text
+
+
+def _storm_scan(text: str) -> str:
+    return [line for line in text.splitlines() if "FileScan parquet" in line and "storm_events" in line][0]
+
+
+def test_rating_summary_pushes_its_filter_and_prunes(spark, base):
+    scan = _storm_scan(_plan(jobs.impact_by_fujita_rating(spark, base)))
+    assert "IsNotNull(f_scale)" in scan.split("PushedFilters: ")[1]
+    read = scan.split("ReadSchema: ")[1]
+    assert "f_scale" in read and "state" not in read and "remarks" not in read
+
+
+def test_state_summary_reads_state_but_not_free_text(spark, base):
+    read = _storm_scan(_plan(jobs.impact_by_state(spark, base))).split("ReadSchema: ")[1]
+    assert "state:" in read and "remarks" not in read and "f_scale" not in read
