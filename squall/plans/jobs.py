@@ -422,7 +422,9 @@ def casualty_outlier_events(spark: SparkSession, base: str) -> DataFrame:
     clean = storm.clean_events(t.events, t.label_map, t.magnitude_codes, extra=("refnum",))
     clean = clean.withColumn("casualties", U.casualties())
     typed = L.normalize_labels(t.events.select("refnum", "evtype", "fatalities", "injuries"), t.label_map)
-    return implausible_values(clean, ["casualties", "prop_dmg", "crop_dmg"]).unionByName(
+    # Clean types are the map's official types or the default for unmapped labels.
+    n_types = t.label_map.select("event_type").distinct().count() + 1
+    return implausible_values(clean, ["casualties", "prop_dmg", "crop_dmg"], n_types=n_types).unionByName(
         unusable_counts(typed, ["fatalities", "injuries"])
     )
 
