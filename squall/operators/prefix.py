@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squall.operators.common import BROADCAST_ROW_LIMIT, lookup_side
 from squall.session import work_root
 
 
@@ -34,7 +35,11 @@ def prior_running_max(df: DataFrame, order: str, value: str, bucket: Column, out
     key_prior = per_key.withColumn("_iprior", F.max("_kmax").over(in_bucket)).join(bucket_prior, "_bucket")
     parts = [F.col("_bprior"), F.col("_iprior")] + ([initial] if initial is not None else [])
     key_prior = key_prior.select("_bucket", order, F.greatest(*parts).alias(out))
-    return keyed.join(key_prior, ["_bucket", order], "left").drop("_bucket")
+    # One row per distinct order value: a whole delivery can share one load
+    # instant, so a shuffle join on it would put that delivery in one task.
+    # Counted here rather than remembered, since each call sees new rows.
+    n_keys = key_prior.limit(BROADCAST_ROW_LIMIT + 1).count()
+    return keyed.join(lookup_side(key_prior, known_bound=n_keys), ["_bucket", order], "left").drop("_bucket")
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:

@@ -101,3 +101,23 @@ def test_components_of_a_long_chain(spark):
     got = connected_components(nodes, edges, max_rounds=40).collect()
     assert {r["component"] for r in got} == {0}
     assert len(got) == n
+
+
+def test_prior_running_max_matches_brute_force_with_a_hot_instant(spark):
+    import datetime as dt
+
+    from squall.operators.prefix import prior_running_max
+
+    t0 = dt.datetime(2020, 1, 1)
+    # A third of the rows share one load instant; some values are null.
+    rows = [(i, t0 + dt.timedelta(minutes=(i % 7) * 50), None if i % 11 == 0 else (i * 37) % 101) for i in range(60)]
+    rows += [(100 + i, t0 + dt.timedelta(minutes=125), (i * 13) % 97) for i in range(30)]
+    df = spark.createDataFrame(rows, "id int, at timestamp, v int")
+    got = prior_running_max(df, "at", "v", F.date_trunc("hour", F.col("at")), "prior", F.lit(40))
+    got = {r["id"]: r["prior"] for r in got.collect()}
+
+    def expected(at):
+        earlier = [v for _, a, v in rows if a < at and v is not None]
+        return max(earlier + [40])
+
+    assert got == {i: expected(a) for i, a, _ in rows}
