@@ -57,11 +57,19 @@ def stage_once(
     The result is always read back from storage, so later steps start from
     Parquet (column pruning, predicate pushdown, partition pruning) and the
     lineage of ``df`` is cut.
+
+    A partitioned write is rebalanced by its partition columns first when
+    adaptive execution is on: each task then writes into few partition
+    folders instead of every task writing a small file into every folder,
+    and Spark splits a partition value that holds many rows over several
+    tasks and merges small ones, so files come out near the advisory size.
     """
     spark = df.sparkSession
     found = completed_attempt(spark, location)
     if found is None:
         found = f"{location.rstrip('/')}/attempt-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        if partition_by and spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -166,3 +166,17 @@ def test_inline_lookup_sees_every_key_behind_many_copies(spark):
     probe = spark.createDataFrame([("A",), ("B",), ("C",), ("D",)], "code string")
     got = {r["code"]: r["m"] for r in probe.select("code", F.try_element_at(m, F.col("code")).alias("m")).collect()}
     assert got == {"A": 1, "B": 2, "C": 3, "D": None}
+
+
+def test_partitioned_staging_writes_few_files_per_folder(spark):
+    rows = spark.range(4000).select(F.col("id"), (F.col("id") % 5).cast("int").alias("year")).repartition(8)
+    staged = stage_once(rows, _tmp(spark, "rebalanced"), ["year"])
+    files = staged.inputFiles()
+    per_folder = {}
+    for f in files:
+        folder = os.path.dirname(f)
+        per_folder[folder] = per_folder.get(folder, 0) + 1
+    assert len(per_folder) == 5
+    # Eight input tasks each holding every year would give eight files per folder.
+    assert max(per_folder.values()) < 8
+    assert staged.count() == 4000 and staged.select("id").distinct().count() == 4000
