@@ -28,15 +28,15 @@ BATCH_ROWS = 4096
 
 
 def revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """The pages (page_id) that repeat another's payload, and that page (refers_to).
+    """The pages (revisit_id, revisit_digest) that repeat another's payload, and that page (refers_to).
 
     Only sizes and digests are shuffled.  The largest page_id of a digest is
     the original; payloads under ``least_bytes`` are not worth a reference.
     """
     headers = pages.select("page_id", "digest").where(F.octet_length("payload") >= least_bytes)
     originals = headers.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return (headers.join(originals, "digest").where("page_id <> refers_to")
-            .select(F.col("page_id").alias("revisit_id"), "refers_to").distinct())
+    return (headers.join(originals, "digest").where("refers_to is not null and not page_id <=> refers_to")
+            .select(F.col("page_id").alias("revisit_id"), F.col("digest").alias("revisit_digest"), "refers_to").distinct())
 
 
 def record(date: str) -> Column:
@@ -51,7 +51,7 @@ def record(date: str) -> Column:
         BREAK,
         F.lit("WARC/1.1"),
         line("WARC-Type", F.when(repeated, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.lit(date)),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7F]+", "%20")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
@@ -65,12 +65,14 @@ def record(date: str) -> Column:
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES, date: datetime | None = None) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) to gzip files in a new ``folder``.
 
-    A null html is an empty payload; a null url leaves its header out.
+    A null html is an empty payload; a null url leaves its header out.  Pages
+    without an id are written under an empty one and never referred to.
     """
     date = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload.cast("binary")).alias("digest"))
-    (rows.join(revisits(rows, least_bytes).hint("shuffle_hash"), F.col("page_id") == F.col("revisit_id"), "left")
+    (rows.join(revisits(rows, least_bytes).hint("shuffle_hash"),
+               F.col("page_id").eqNullSafe(F.col("revisit_id")) & (F.col("digest") == F.col("revisit_digest")), "left")
      .select(record(date).alias("value"))
      .write.option("lineSep", BREAK * 2).option("compression", "gzip").text(folder))
 
@@ -93,7 +95,7 @@ def parse(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())])
-    page = lambda urn: int(urn[len("<urn:page:") : -1])
+    page = lambda urn: int(urn[len("<urn:page:") : -1]) if urn != "<urn:page:>" else None
     rows = []
     for batch in batches:
         for content in batch.column("content"):

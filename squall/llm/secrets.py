@@ -101,16 +101,21 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
      .select("blob", F.array_except(keys, "done").alias("rules"), F.coalesce("hits", no_hits).alias("hits"))
      .write.mode("append").parquet(ledger))
 
-    order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.key), F.lit(i))])
-    current = (read_ledger(spark, ledger).select("blob", F.explode("hits").alias("h"))
-               .where(F.col("h.rule").isin([r.key for r in rules])).distinct().groupBy("blob")
-               .agg(F.sort_array(F.collect_list(F.struct(
-                   F.col("h.start").alias("start"), order[F.col("h.rule")].alias("nth"),
-                   F.substring_index("h.rule", "@", 1).alias("kind"), F.col("h.end").alias("end")))).alias("hits")))
+    current = findings(spark, ledger, rules)
     return paths.join(current, "blob", "left").select(
         "path", "blob", F.coalesce("hits", F.array().cast(current.schema["hits"].dataType)).alias("hits"))
 
 
+def findings(spark: SparkSession, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The blobs in the ledger that the rules found something in: blob, hits in order of start, then of the rules."""
+    order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.key), F.lit(i))])
+    return (read_ledger(spark, ledger).select("blob", F.explode("hits").alias("h"))
+            .where(F.col("h.rule").isin([r.key for r in rules])).distinct().groupBy("blob")
+            .agg(F.sort_array(F.collect_list(F.struct(
+                F.col("h.start").alias("start"), order[F.col("h.rule")].alias("nth"),
+                F.substring_index("h.rule", "@", 1).alias("kind"), F.col("h.end").alias("end")))).alias("hits")))
+
+
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """The ledger's rows; none where the folder does not exist yet."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger)
@@ -131,6 +136,28 @@ def find_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col:
                         F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
 
 
+def mask(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with each secret in the texts replaced by its kind in square brackets; all rows and columns stay.
+
+    Findings that overlap give one mark, that of the first.
+    """
+    update_ledger(docs.select(F.col(id_col).alias("path"), F.col(text_col).alias("text")), ledger)
+    found = findings(docs.sparkSession, ledger).select(F.col("blob").alias("found"), "hits")
+    rows = docs.select(F.struct("*").alias("row"), blob_of(F.col(text_col)).alias("blob"))
+    text = F.col("row")[text_col]
+    between = lambda a, b: text.substr((a + 1).cast("int"), (b - a).cast("int"))
+
+    def step(done: Column, hit: Column) -> Column:
+        new = F.when(hit["start"] >= done["at"], F.concat(between(done["at"], hit["start"]), F.lit("["), hit["kind"], F.lit("]")))
+        return F.struct(F.concat(done["text"], F.coalesce(new, F.lit(""))).alias("text"), F.greatest(done["at"], hit["end"]).alias("at"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
+    masked = F.aggregate("hits", start, step, lambda done: F.concat(done["text"], between(done["at"], F.length(text))))
+    return (rows.join(found, F.col("blob") == F.col("found"), "left")
+            .select(F.col("row").withField(text_col, F.when(F.col("hits").isNull(), text).otherwise(masked)).alias("row"))
+            .select("row.*"))
+
+
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in all documents, under a new ledger."""
     return find_secrets(read_table(spark, data_dir, "documents"), fresh_dir(spark, "secret-ledger"))
