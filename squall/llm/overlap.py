@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squall.llm import linking
 from squall.llm.rolling import joined, mixed, pieces, shingle_hashes, word_hashes, word_spans
 from squall.llm.store import written
-from squall.operators.graph import connected_components
 from squall.sources.tables import read_table
 
 DEPTH = 5
@@ -30,7 +30,8 @@ MISS = 1e-12
 # Sets up to this size meet by single n-grams instead, which misses nothing;
 # sets from SMALL on also use the trees, so that pairs across the border meet.
 SMALL, SMALL_PARTNER = 24, 32
-PART_BYTES = 16 << 20
+PART_BYTES = 4 << 20
+PIVOTS = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -139,21 +140,23 @@ class PrefixTree:
         self.marked[path] = False
         return np.concatenate(found)
 
-    def links(self, part: int, whole: int) -> list[tuple[int, int]]:
-        """Links that connect exactly the sets that all links together connect.
+    def links(self, part: int, whole: int, asks: np.ndarray | None = None) -> list[tuple[int, int]]:
+        """Links that connect exactly the sets that all links of the sets that ask (by default all) connect.
 
         Sets of one component need not ask about each other, so the walk ends when
         all sets that haven't asked are in one component.
         """
         component = np.arange(len(self.paths))
         waiting = np.ones(len(self.paths), bool)
+        asks = waiting.copy() if asks is None else asks[self.order]
         out = []
         while True:
-            rest = np.flatnonzero(waiting)
-            labels, count = np.unique(component[rest], return_counts=True)
-            if len(labels) < 2:
+            count = np.bincount(component[waiting])
+            may = np.flatnonzero(waiting & asks)
+            if np.count_nonzero(count) < 2 or not len(may):
                 return out
-            asking = int(rest[np.argmax(component[rest] != labels[np.argmax(count)])])
+            # First those outside the largest component.
+            asking = int(may[np.argmax(component[may] != np.argmax(count))])
             waiting[asking] = False
             for other in np.unique(component[self.similar(self.paths[asking], part, whole)]).tolist():
                 if other != component[asking]:
@@ -166,6 +169,50 @@ def _ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(first - (np.cumsum(length) - length), length) + np.arange(length.sum())
 
 
+def _links(texts: DataFrame, words: int, part: int, whole: int) -> DataFrame:
+    """Links (a, b) that connect the texts (node, block, text) of each block as all its links do.
+
+    A large block is cut into parts.  First each part is compared within itself
+    and with some ``PIVOTS`` texts of the block, which brings most copies of one text
+    together.  Then only the texts outside the block's largest component are compared with all parts.
+    """
+    def compare(key: tuple, group: pa.Table) -> pa.Table:
+        ids = group["node"].to_pylist()
+        tree = PrefixTree(list(shingle_sets(group["text"].combine_chunks(), words)))
+        links = tree.links(part, whole, group["asks"].to_numpy())
+        return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
+
+    def compared(cells: DataFrame) -> DataFrame:
+        return cells.groupBy("block", "i", "j").applyInArrow(compare, "a long, b long")
+
+    parts_of = lambda size: F.ceil(F.sum(size) / PART_BYTES).cast("int")
+    size = F.octet_length("text")
+    slot = lambda seed, parts: F.pmod(F.xxhash64("node", F.lit(seed)), F.greatest(F.col(parts), F.lit(1))).cast("int")
+    upto = lambda parts: F.sequence(F.lit(0), F.col(parts) - 1)
+    sizes = texts.groupBy("block").agg(parts_of(size).alias("parts"), F.ceil(F.count("*") / PIVOTS).alias("every"))
+    dealt = texts.join(sizes, "block").withColumn("slot", slot(1, "parts"))
+    pivot = (F.col("parts") > 1) & (F.pmod(F.xxhash64("node", F.lit(2)), F.col("every")) == 0)
+    first = written(compared(dealt.select(
+        "block", F.explode(F.when(pivot, upto("parts")).otherwise(F.array("slot"))).alias("i"), F.lit(0).alias("j"),
+        "node", "text", F.lit(True).alias("asks"))), "shingle-links")
+
+    large = dealt.where("parts > 1")
+    if large.isEmpty():
+        return first
+    found = linking.components(first)
+    large = large.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = (large.groupBy("block", "component").count().groupBy("block")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest")))
+    large = written(large.join(largest, "block").withColumn("rest", F.col("component") != F.col("largest")).drop("every"), "shingle-rest")
+    rest = large.where("rest").groupBy("block").agg(parts_of(size).alias("rest_parts"))
+    large = large.join(rest, "block").withColumn("own", slot(3, "rest_parts"))
+    told = large.select("block", F.col("slot").alias("i"), F.explode(upto("rest_parts")).alias("j"), "node", "text",
+                        (F.col("rest") & (F.col("own") == F.col("j"))).alias("asks"))
+    asking = large.where("rest").select("block", F.explode(upto("parts")).alias("i"), F.col("own").alias("j"), "node", "text",
+                                        F.lit(True).alias("asks"), "slot").where("i <> slot").drop("slot")
+    return written(first.unionAll(compared(told.unionAll(asking))), "shingle-links")
+
+
 def components(docs: DataFrame, words: int = 4, similarity: tuple[int, int] = (85, 100), id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """Per row: id, n_shingles and component_id, the smallest id that links reach from it.
@@ -173,8 +220,7 @@ def components(docs: DataFrame, words: int = 4, similarity: tuple[int, int] = (8
     Two rows link when the share of their common shingles in all of theirs is
     at least ``similarity``.  Null texts and texts without words have no
     shingles and link with nothing.  Rows that share an id count as one document with several
-    texts.  Blocks beyond ``PART_BYTES`` of text are cut into parts and every
-    pair of parts is compared in a task of its own.
+    texts.  Blocks beyond ``PART_BYTES`` of text are cut into parts, see ``_links``.
     """
     part, whole = similarity
     level = part / whole
@@ -190,11 +236,6 @@ def components(docs: DataFrame, words: int = 4, similarity: tuple[int, int] = (8
                 pa.array(keys, pa.list_(pa.int64())),
             ], ["id", "n_shingles", "one", "two", "keys"])
 
-    def compare(key: tuple, group: pa.Table) -> pa.Table:
-        ids = group["node"].to_pylist()
-        links = PrefixTree(list(shingle_sets(group["text"].combine_chunks(), words))).links(part, whole)
-        return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()), "b": pa.array([ids[b] for _, b in links], pa.int64())})
-
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = written(rows.mapInArrow(heads, "id long, n_shingles long, one long, two long, keys array<long>"), "shingle-heads")
     same = ["n_shingles", "one", "two"]
@@ -202,16 +243,10 @@ def components(docs: DataFrame, words: int = 4, similarity: tuple[int, int] = (8
     met = (found.join(nodes, same).where("id = node").select("node", F.explode("keys").alias("key")))
     hubs = met.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").select("key", "hub")
     pairs = written(met.join(hubs, "key").where("node <> hub").select("hub", "node").distinct(), "shingle-pairs")
-    ends = lambda edges, a, b: edges.select(F.col(a).alias("id")).union(edges.select(F.col(b).alias("id")))
-    blocks = connected_components(ends(pairs, "hub", "node"), pairs, src="hub", dst="node")
-    texts = written(rows.join(blocks.hint("shuffle_hash"), "id").select(F.col("id").alias("node"), "component", "text"), "shingle-blocks")
-    parts = texts.groupBy("component").agg(F.ceil(F.sum(F.octet_length("text")) / PART_BYTES).cast("int").alias("parts"))
-    slot = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    cells = (texts.join(parts, "component").withColumn("slot", slot)
-             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("component", F.least("slot", "with").alias("i"), F.greatest("slot", "with").alias("j"), "node", "text"))
-    links = written(cells.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long"), "shingle-links")
-    joined_ = connected_components(ends(links, "a", "b"), links, src="a", dst="b").withColumnRenamed("id", "node")
+    blocks = linking.components(pairs.select(F.col("hub").alias("a"), F.col("node").alias("b")))
+    texts = written(rows.join(blocks.withColumnRenamed("component", "block").hint("shuffle_hash"), F.col("id") == F.col("node"))
+                    .select("node", "block", "text"), "shingle-blocks")
+    joined_ = linking.components(_links(texts, words, part, whole))
     class_of = nodes.join(joined_, "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     return found.join(class_of, same, "left").select(F.col("id").alias(id_col), "n_shingles",
                                                      F.coalesce("component_id", "id").alias("component_id"))
