@@ -28,7 +28,7 @@ FEATURE_BITS = 18
 GRAMS = (2, 3, 4)
 CHAIN = 40
 ROUNDS = 30
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 6 << 20
 
 
 @dataclass
