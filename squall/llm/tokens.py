@@ -28,6 +28,8 @@ from squall.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 BATCH_BYTES = 6 << 20
+UNITS_AT_ONCE = 1 << 14
+THREADS = 2
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 
@@ -130,6 +132,7 @@ def build(model: Model) -> Tokenizer:
 def _backends(data: bytes) -> tuple[Tokenizer, SentencePieceProcessor, bool]:
     """The rebuilt tokenizer, the SentencePiece library's own, and whether words can be encoded apart."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
+    os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
     model = Model.parse(data)
     tokenizer = build(model)
     apart = tokenizer.pre_tokenizer is not None and model.add_dummy_prefix and not model.charsmap
@@ -153,18 +156,21 @@ def encode(texts: pa.Array, data: bytes) -> tuple[pa.ListArray, pa.Array, pa.Arr
         pick = pc.if_else(odd, pa.array(range(len(texts), 2 * len(texts)), pa.int64()), pa.array(range(len(texts)), pa.int64()))
         whole = pa.concat_arrays([split, whole]).take(pick)
     units = whole.flatten().dictionary_encode()
-    distinct = units.dictionary.to_pylist()
-    ids = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-    decoded = pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.large_string())
-    good = pc.equal(decoded, units.dictionary)
-    same = pa.array([a == b for a, b in zip(ids, library.encode(distinct, num_threads=-1))], pa.bool_())
-    per_unit = pa.array(ids, pa.large_list(pa.int32())).take(units.indices)
+    ids, good, same = [], [], []
+    for first in range(0, max(1, len(units.dictionary)), UNITS_AT_ONCE):
+        distinct = units.dictionary.slice(first, UNITS_AT_ONCE).to_pylist()
+        part = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
+        decoded = tokenizer.decode_batch(part, skip_special_tokens=False)
+        ids.append(pa.array(part, pa.large_list(pa.int32())))
+        good.append(pa.array([a == b for a, b in zip(decoded, distinct)], pa.bool_()))
+        same.append(pa.array([a == b for a, b in zip(part, library.encode(distinct, num_threads=THREADS))], pa.bool_()))
+    ids, good, same = (pa.concat_arrays(x) for x in (ids, good, same))
+    per_unit = ids.take(units.indices)
     sizes = pc.list_value_length(per_unit).to_numpy(zero_copy_only=False)
     bounds = whole.offsets.to_numpy()
     bounds = bounds - bounds[0]
     totals = _running(sizes)[bounds]
 
-
     def every(flags: pa.Array) -> pa.Array:
         wrong = _running(~flags.take(units.indices).to_numpy(zero_copy_only=False))[bounds]
         return pa.array(wrong[1:] == wrong[:-1])
@@ -185,6 +191,8 @@ def encode_column(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
             sizes = pa.compute.list_value_length(ids)
             yield pa.RecordBatch.from_arrays([batch.column("id"), ids, sizes, decodes, agrees],
                                              ["id", "token_ids", "n_tokens", "decodes", "agrees"])
+            del ids, sizes
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     out = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, token_ids array<int>, n_tokens int, "
