@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
-# Amounts are held to the cent in decimal(20, 2); multipliers in decimal(10, 0);
-# their product needs decimal(31, 2), and sums of it fit decimal(38, 2).
-AMOUNT_TYPE = "decimal(20,2)"
+# Amounts are held with all their decimals, multipliers in decimal(10, 0).  Their
+# product is rounded to the cent, and sums of it fit decimal(38, 2).
+AMOUNT_TYPE = "decimal(26,8)"
+DOLLAR_TYPE = "decimal(31,2)"
 MULTIPLIER_TYPE = "decimal(10,0)"
 
 
@@ -35,10 +36,9 @@ def truncate_to_int(value: Column | str) -> Column:
     return F.when(in_range, v.cast("int"))
 
 
-def exact_amount(amount: Column | str, multiplier: Column | str, scale: int = 2) -> Column:
-    """``amount * multiplier`` as an exact decimal, the amount rounded to ``scale`` places."""
-    a = _col(amount).try_cast(f"decimal({18 + scale},{scale})")
-    return a * _col(multiplier).cast(MULTIPLIER_TYPE)
+def exact_amount(amount: Column | str, multiplier: Column | str) -> Column:
+    """``amount * multiplier`` as a decimal, rounded to the cent after multiplying."""
+    return (_col(amount).try_cast(AMOUNT_TYPE) * _col(multiplier).cast(MULTIPLIER_TYPE)).cast(DOLLAR_TYPE)
 
 
 def strict_sum(value: Column | str) -> Column:

@@ -5,39 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped to every task as a broadcast.  A
-# lookup larger than this is joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup that is shipped to every task as a broadcast, in bytes of its
+# rows as text, and in rows where only a bound on these is known.  A larger
+# one is joined with a shuffle instead.
+BROADCAST_BYTE_LIMIT = 64 << 20
+BROADCAST_ROW_LIMIT = 500_000
 # Largest lookup inlined into the plan as a literal map (searched per row, so
 # kept to a few dozen entries).
 INLINE_ROW_LIMIT = 64
 
-_proven: dict[tuple[int, int], int] = {}
 
-
-def proven_rows(table: DataFrame, limit: int) -> int:
-    """Rows of ``table``, counted at most ``limit + 1`` deep and remembered per plan.
-
-    The count is the size proof for a broadcast; the same lookup plan in the
-    same session is counted once.
-    """
-    key = (id(table.sparkSession), table.semanticHash())
-    if key not in _proven:
-        _proven[key] = table.limit(limit + 1).count()
-    return _proven[key]
-
-
-def lookup_side(table: DataFrame, known_bound: int | None = None,
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def lookup_side(table: DataFrame, known_bound: int | None = None) -> DataFrame:
     """Mark a lookup table for broadcast once its size is proven small.
 
-    ``known_bound`` is a bound that holds by construction (for example a
-    ``limit``); without it the table's rows are counted.  Above ``limit`` the
+    ``known_bound`` is a bound on the rows that holds by construction (for
+    example a ``limit``); without it the table's bytes are summed, anew for
+    every call, since the table may have been rewritten.  Above the limit the
     table is returned unmarked and Spark plans a shuffle join (or a broadcast,
     if its own estimate says so).
     """
-    n = known_bound if known_bound is not None else proven_rows(table, limit)
-    return F.broadcast(table) if n <= limit else table
+    if known_bound is not None:
+        return F.broadcast(table) if known_bound <= BROADCAST_ROW_LIMIT else table
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTE_LIMIT else table
 
 
 def distinct_lookup(table: DataFrame, *columns: str) -> DataFrame:
@@ -45,24 +35,20 @@ def distinct_lookup(table: DataFrame, *columns: str) -> DataFrame:
     return table.select(*columns).distinct()
 
 
-_inlined: dict[tuple[int, int], list] = {}
-
-
 def inline_map(table: DataFrame, key: str, value: str, limit: int = INLINE_ROW_LIMIT) -> Column | None:
     """A literal map ``key -> value`` of a tiny two-column lookup, or None if it is not tiny.
 
     Looking a key up in a literal is a projection inside generated code: no
-    join, no broadcast exchange.  Repeated rows count once; a key with two
-    different values is not a lookup and gives None.  The rows of the same
-    lookup plan are fetched once per session.
+    join, no broadcast exchange.  Repeated rows count once.  A key with two
+    different values is an error, since either choice would be a guess.
     """
-    pairs_of = table.select(key, value).distinct()
-    cache_key = (id(table.sparkSession), pairs_of.semanticHash())
-    if cache_key not in _inlined:
-        _inlined[cache_key] = [tuple(r) for r in pairs_of.limit(limit + 1).collect()]
-    rows = sorted(_inlined[cache_key], key=repr)
-    if len(rows) > limit or len({r[0] for r in rows}) != len(rows):
+    pairs_of = table.select(key, value).where(F.col(key).isNotNull()).distinct()
+    rows = sorted((tuple(r) for r in pairs_of.limit(limit + 1).collect()), key=repr)
+    if len(rows) > limit:
         return None
+    doubled = sorted({a[0] for a, b in zip(rows, rows[1:]) if a[0] == b[0]})
+    if doubled:
+        raise ValueError(f"{key} {doubled[0]!r} has more than one {value}")
     if not rows:
         kt = table.schema[key].dataType.simpleString()
         vt = table.schema[value].dataType.simpleString()

@@ -19,7 +19,7 @@ from squall.operators.graph import connected_components
 def located(events: DataFrame, lat: str = "latitude", lon: str = "longitude", scale: float = 100.0) -> DataFrame:
     """Events with a known begin point, in degrees (the feed stores hundredths; 0 is unknown)."""
     return (
-        events.where((F.col(lat) > 0) & (F.col(lon) > 0))
+        events.where((F.col(lat) != 0) & (F.col(lon) != 0))
         .withColumn("_lat", F.col(lat) / F.lit(scale))
         .withColumn("_lon", F.col(lon) / F.lit(scale))
         .where(F.col("_lat").between(-90, 90) & F.col("_lon").between(-180, 180))

@@ -80,7 +80,7 @@ def assign_by_level_order(events: DataFrame, codes: DataFrame,
                 f"{kind} damage: {raw_n.get(kind, 0)} distinct raw codes but "
                 f"{list_n.get(kind, 0)} listed multipliers"
             )
-    return positions.join(F.broadcast(listed), ["damage", "position"], "inner").select(
+    return positions.join(lookup_side(listed), ["damage", "position"], "inner").select(
         "damage", "code", F.col("position").cast("int"), F.col("multiplier").cast("bigint")
     )
 
@@ -139,17 +139,10 @@ def code_impact(events: DataFrame, codes: DataFrame,
     """
     parts = []
     for kind, (amount, code) in columns.items():
-        per_code = events.groupBy(F.col(code).alias("code")).agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.sum(F.col(amount).try_cast("decimal(20,2)")).alias("_amount"),
-        )
-        table = lookup_side(code_table(codes, kind))
+        known = attach_multiplier(events.select(amount, code), codes, kind, amount, code, "left")
         parts.append(
-            per_code.join(table, "code", "left").select(
-                F.lit(kind).alias("damage"),
-                "code",
-                "n_rows",
-                (F.col("_amount") * F.col("multiplier").cast("decimal(10,0)")).cast("double").alias("dollars"),
-            )
+            known.groupBy(F.col(code).alias("code"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(exact_amount(amount, "multiplier")).cast("double").alias("dollars"))
+            .select(F.lit(kind).alias("damage"), "code", "n_rows", "dollars")
         )
     return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]

@@ -24,8 +24,8 @@ from squall.operators import summaries as U
 from squall.plans import storm
 from squall.session import fresh_dir, stable_dir
 from squall.sources.schema import RAW_SCHEMA
-from squall.sources.staging import stage_once
-from squall.sources.tables import load_storm_tables
+from squall.sources.staging import fingerprint, stage_once
+from squall.sources.tables import load_storm_tables, table_path
 
 
 def _clean(spark: SparkSession, base: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -81,7 +81,7 @@ def validate_raw_events(spark: SparkSession, base: str) -> DataFrame:
 def stage_raw_events(spark: SparkSession, base: str) -> DataFrame:
     """Stage ``storm_events`` once, partitioned by event year, and return the staged rows."""
     t = load_storm_tables(spark, base)
-    location = stable_dir(spark, "staged_storm_events", f"{base.rstrip('/')}/storm_events.parquet")
+    location = stable_dir(spark, "staged_storm_events", fingerprint(spark, [table_path(base, "storm_events")]))
     columns = [f.name for f in RAW_SCHEMA.fields] + ["event_date", "event_year"]
     return stage_once(storm.with_event_date(t.events), location, ["event_year"]).select(*columns)
 
@@ -294,8 +294,9 @@ def economic_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 def report_tables(spark: SparkSession, base: str) -> DataFrame:
     out = fresh_dir(spark, "report_tables")
-    storm.report_panels(_clean(spark, base)).write.partitionBy("panel").parquet(out)
-    return spark.read.parquet(out).select("panel", "position", "label", "value")
+    panels = storm.report_panels(_clean(spark, base))
+    panels.write.partitionBy("panel").parquet(out)
+    return spark.read.schema(panels.schema).parquet(out).select("panel", "position", "label", "value")
 
 
 # ---------------------------------------------------------------- records and files
@@ -371,11 +372,10 @@ def approx_heavy_hitter_labels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def storm_impact_report(spark: SparkSession, base: str) -> DataFrame:
-    """Run the whole analysis into a folder kept per input; a rerun resumes from finished stages."""
+    """Run the whole analysis; a rerun over the same tables resumes from finished stages."""
     from squall.plans.report import run_impact_report
 
-    output = stable_dir(spark, "storm_impact_report", f"{base.rstrip('/')}/storm_events.parquet")
-    return run_impact_report(load_storm_tables(spark, base), output)
+    return run_impact_report(load_storm_tables(spark, base), stable_dir(spark, "storm_impact_report"))
 
 
 # ---------------------------------------------------------------- curation aids
@@ -395,7 +395,7 @@ def learn_label_types(spark: SparkSession, base: str) -> DataFrame:
 
     t = load_storm_tables(spark, base)
     official = t.event_types.where(F.col("event_type") != L.DEFAULT_TYPE).select("event_type")
-    training = t.label_map.join(F.broadcast(official), "event_type")
+    training = t.label_map.join(L.lookup_side(official), "event_type")
     fitted = fit_label_model(training)
     logging.getLogger("squall.learn").warning(
         "label model: %d training spellings, held-out accuracy %s on %d spellings",
@@ -405,14 +405,11 @@ def learn_label_types(spark: SparkSession, base: str) -> DataFrame:
     return predict_types(fitted, unknown)
 
 
-def event_location_clusters(spark: SparkSession, base: str, cell_deg: float = 1.0,
-                            min_share: float = 0.002) -> DataFrame:
-    """Dense areas of begin points; a cell is dense with at least ``min_share`` of located reports (and 5)."""
-    from squall.operators.geo import dense_areas, located
+def event_location_clusters(spark: SparkSession, base: str, cell_deg: float = 1.0, min_events: int = 25) -> DataFrame:
+    """Dense areas of begin points; a cell of ``cell_deg`` degrees is dense from ``min_events`` reports on."""
+    from squall.operators.geo import dense_areas
 
-    ev = load_storm_tables(spark, base).events
-    n_located = located(ev).count()
-    return dense_areas(ev, cell_deg, max(5, int(n_located * min_share)))
+    return dense_areas(load_storm_tables(spark, base).events, cell_deg, min_events)
 
 
 def casualty_outlier_events(spark: SparkSession, base: str) -> DataFrame:

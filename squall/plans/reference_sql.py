@@ -27,8 +27,8 @@ clean AS (
          coalesce(lm.event_type, 'Unmapped') AS event_type,
          {AS_INT.format(c="s.fatalities")} AS fatalities,
          {AS_INT.format(c="s.injuries")} AS injuries,
-         CAST(s.propdmg AS DECIMAL(20,2)) * CAST(pc.multiplier AS DECIMAL(10,0)) AS prop_dmg,
-         CAST(s.cropdmg AS DECIMAL(20,2)) * CAST(cc.multiplier AS DECIMAL(10,0)) AS crop_dmg,
+         CAST(CAST(s.propdmg AS DECIMAL(26,8)) * CAST(pc.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS prop_dmg,
+         CAST(CAST(s.cropdmg AS DECIMAL(26,8)) * CAST(cc.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS crop_dmg,
          s.state AS state,
          s.f_scale AS f_scale
   FROM storm_events s
@@ -263,26 +263,27 @@ FROM storm_events s JOIN (SELECT DISTINCT code, multiplier FROM magnitude_codes
   ON s.cropdmgexp = c.code
 """
 DECODE_PROPERTY_DAMAGE_SQL = """
-SELECT s.refnum, CAST(CAST(s.propdmg AS DECIMAL(20,2)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DOUBLE) AS prop_dmg
+SELECT s.refnum, CAST(CAST(CAST(s.propdmg AS DECIMAL(26,8)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS DOUBLE) AS prop_dmg
 FROM storm_events s JOIN (SELECT DISTINCT code, multiplier FROM magnitude_codes WHERE damage = 'property') c
   ON s.propdmgexp = c.code
 """
 DECODE_CROP_DAMAGE_SQL = """
-SELECT s.refnum, CAST(CAST(s.cropdmg AS DECIMAL(20,2)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DOUBLE) AS crop_dmg
+SELECT s.refnum, CAST(CAST(CAST(s.cropdmg AS DECIMAL(26,8)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS DOUBLE) AS crop_dmg
 FROM storm_events s JOIN (SELECT DISTINCT code, multiplier FROM magnitude_codes WHERE damage = 'crop') c
   ON s.cropdmgexp = c.code
 """
 
 MAGNITUDE_CODE_IMPACT_SQL = """
 WITH g AS (
-  SELECT 'property' AS damage, propdmgexp AS code, count(*) AS n_rows, sum(CAST(propdmg AS DECIMAL(20,2))) AS amount
-  FROM storm_events GROUP BY 2
+  SELECT 'property' AS damage, propdmgexp AS code, propdmg AS amount FROM storm_events
   UNION ALL
-  SELECT 'crop', cropdmgexp, count(*), sum(CAST(cropdmg AS DECIMAL(20,2))) FROM storm_events GROUP BY 2
+  SELECT 'crop', cropdmgexp, cropdmg FROM storm_events
 )
-SELECT g.damage, g.code, g.n_rows, CAST(g.amount * CAST(c.multiplier AS DECIMAL(10,0)) AS DOUBLE) AS dollars
+SELECT g.damage, g.code, count(*) AS n_rows,
+       CAST(sum(CAST(CAST(g.amount AS DECIMAL(26,8)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2))) AS DOUBLE) AS dollars
 FROM g LEFT JOIN (SELECT DISTINCT damage, code, multiplier FROM magnitude_codes) c
   ON g.damage = c.damage AND g.code = c.code
+GROUP BY 1, 2
 """
 
 _FLAGS = f"""
@@ -520,7 +521,7 @@ SELECT refnum, fatalities, {AS_INT.format(c="fatalities")} AS fatalities_int,
 """
 MULTIPLY_COLUMNS_SQL = """
 SELECT s.refnum, s.propdmg AS amount, s.propdmgexp AS code, CAST(c.multiplier AS BIGINT) AS multiplier,
-       CAST(CAST(s.propdmg AS DECIMAL(20,2)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DOUBLE) AS dollars
+       CAST(CAST(CAST(s.propdmg AS DECIMAL(26,8)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS DOUBLE) AS dollars
 FROM storm_events s JOIN (SELECT DISTINCT code, multiplier FROM magnitude_codes WHERE damage = 'property') c
   ON s.propdmgexp = c.code
 """

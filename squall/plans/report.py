@@ -9,7 +9,8 @@ Stages, each written once to the output folder and read back by the next:
 ``coverage``    distinct types per year and the derived coverage cutoff
 ``report``      chart data and overlaps, partitioned by panel
 
-A stage counts as done when its folder holds a committed attempt; a rerun
+The stages lie in a subfolder named for the input files and the parameters, so a
+changed input or parameter gives a new report.  A stage counts as done when its folder holds a committed attempt; a rerun
 after a stop skips the done stages and redoes only the rest, so it returns
 the same rows.  Writing each stage also cuts the lineage of the next one.
 """
@@ -22,13 +23,14 @@ from pyspark.sql import functions as F
 from squall.operators.periods import coverage_cutoff, types_per_year
 from squall.operators.quality import quarantine, validation_counts
 from squall.plans import storm
-from squall.sources.staging import stage_once
-from squall.sources.tables import StormTables
+from squall.sources.staging import fingerprint, stage_once
+from squall.sources.tables import StormTables, table_path
 
 
 def run_impact_report(tables: StormTables, output: str, cutoff: str = storm.CUTOFF,
                       threshold: int = storm.COVERAGE_THRESHOLD, k: int = storm.TOP_K) -> DataFrame:
-    out = output.rstrip("/")
+    inputs = [table_path(tables.base, n) for n in ("storm_events", "label_map", "magnitude_codes")]
+    out = f"{output.rstrip('/')}/{fingerprint(tables.spark, inputs, cutoff, threshold, k)}"
     staged = stage_once(storm.with_event_date(tables.events), f"{out}/staged", ["event_year"])
     stage_once(validation_counts(staged, tables.magnitude_codes, tables.label_map), f"{out}/validation")
     stage_once(quarantine(staged, tables.magnitude_codes, "event_date"), f"{out}/quarantine")

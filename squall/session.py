@@ -33,7 +33,8 @@ def work_root(spark: SparkSession) -> str:
 
     It is the session's ``spark.checkpoint.dir``, which a cluster points at
     shared storage.  Only when the session names none (a local run or a test)
-    is a fresh temporary folder made and registered as the checkpoint folder.
+    is a fresh temporary folder made and registered as the checkpoint folder;
+    on a cluster, whose executors could not share it, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +44,8 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="squall-work-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
@@ -54,13 +57,10 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stable_dir(spark: SparkSession, purpose: str, source: str) -> str:
-    """A folder under the work root that is the same for the same source path.
+def stable_dir(spark: SparkSession, *names: str) -> str:
+    """A folder that later applications with the same ``spark.checkpoint.dir`` find again.
 
-    Load-once jobs use it so that a second run finds the first run's output.
+    Spark gives each application a subfolder of its own for checkpoints, so the configured path itself is used.
     """
-    import hashlib
-
-    key = source if "://" in source else os.path.abspath(source)
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
-    return f"{work_root(spark)}/{purpose}-{digest}"
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return "/".join([(configured or work_root(spark)).rstrip("/"), *names])

@@ -10,12 +10,12 @@ is deleted, so the location may sit on shared storage used by several jobs.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 MARKER = "_SUCCESS"
 
@@ -46,11 +46,22 @@ def completed_attempt(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str], *parameters: object) -> str:
+    """A name for a result: it changes with the files of its inputs (path, size, time of change) and its parameters."""
+    known = [repr(parameters)]
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            file = files.next()
+            known.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(known)).encode("utf-8")).hexdigest()[:16]
+
+
 def stage_once(
     df: DataFrame,
     location: str,
     partition_by: Sequence[str] = (),
-    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Return the staged copy of ``df`` at ``location``, writing it if needed.
 
@@ -74,7 +85,5 @@ def stage_once(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(found)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(found)
+    # An empty partitioned table leaves no file to take the schema from.
+    return spark.read.schema(df.schema).parquet(found)

@@ -7,9 +7,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(base: str, name: str) -> str:
+    return f"{base.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """``<base>/<name>.parquet`` as a DataFrame (schema from the Parquet footer)."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base, name))
 
 
 class StormTables:

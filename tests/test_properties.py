@@ -12,7 +12,7 @@ from tests.fixtures import CROP_CODES, PROPERTY_CODES, magnitude_codes, raw8
 labels = st.sampled_from(["HAIL", "Hail", " HAIL", "TSTM WIND", "FLOOD", "X" * 40, "ＨＡＩＬ"])
 dates = st.sampled_from(["1/1/1990 0:00:00", "2/3/1995 0:00:00", "12/31/1992 0:00:00", "2/30/1995 0:00:00", "", None])
 counts = st.one_of(st.none(), st.sampled_from([0.0, 1.0, 2.9, -2.7, 3e10]))
-amounts = st.one_of(st.none(), st.decimals(min_value=0, max_value=1000, places=2).map(float))
+amounts = st.one_of(st.none(), st.decimals(min_value=0, max_value=1000, places=4).map(float))
 rows = st.lists(
     st.tuples(dates, labels, counts, counts, amounts, st.sampled_from([c for c, _ in PROPERTY_CODES] + ["Z"]),
               amounts, st.sampled_from([c for c, _ in CROP_CODES] + ["H"])),
