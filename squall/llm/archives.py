@@ -25,6 +25,8 @@ BREAK = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
 BATCH_ROWS = 4096
+# An archive is read by one task, so its size must not grow with the table.
+RECORDS_PER_ARCHIVE = 10_000
 
 
 def revisits(pages: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
@@ -74,7 +76,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_BYTES
     (rows.join(revisits(rows, least_bytes).hint("shuffle_hash"),
                F.col("page_id").eqNullSafe(F.col("revisit_id")) & (F.col("digest") == F.col("revisit_digest")), "left")
      .select(record(date).alias("value"))
-     .write.option("lineSep", BREAK * 2).option("compression", "gzip").text(folder))
+     .write.option("lineSep", BREAK * 2).option("compression", "gzip")
+     .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(folder))
 
 
 def parse(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
