@@ -1,10 +1,9 @@
-"""Running values in a global order without a single-task window.
+"""Positions in a global order without a single-task window.
 
-"Latest X among rows strictly earlier in order" or "position in the order"
-over a whole table would, as one window, pull every row into one task.  Here
-the order is cut into pieces: a per-piece summary (one row per piece) is
-accumulated with a window over that small table, and the exact value inside a
-piece comes from work partitioned by the piece.
+The position in an order over a whole table would, as one window, pull every row
+into one task.  Here the order is cut into pieces: a per-piece summary (one
+row per piece) is accumulated with a window over that small table, and the
+exact value inside a piece comes from work partitioned by the piece.
 """
 
 from __future__ import annotations
@@ -14,34 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squall.operators.common import BROADCAST_ROW_LIMIT, lookup_side
 from squall.session import work_root
 
 
-def prior_running_max(df: DataFrame, order: str, value: str, bucket: Column, out: str,
-                      initial: Column | None = None) -> DataFrame:
-    """Add ``out``: the maximum of ``value`` over rows whose ``order`` is strictly smaller.
-
-    ``bucket`` must be monotone in ``order`` (for example ``date_trunc('day', order)``).
-    Rows with equal ``order`` see the same value.  ``initial`` is the maximum
-    carried in from earlier data (null when there is none).
-    """
-    keyed = df.withColumn("_bucket", bucket)
-    per_key = keyed.groupBy("_bucket", order).agg(F.max(value).alias("_kmax"))
-    per_bucket = per_key.groupBy("_bucket").agg(F.max("_kmax").alias("_bmax"))
-    before_bucket = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_prior = per_bucket.select("_bucket", F.max("_bmax").over(before_bucket).alias("_bprior"))
-    in_bucket = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    key_prior = per_key.withColumn("_iprior", F.max("_kmax").over(in_bucket)).join(bucket_prior, "_bucket")
-    parts = [F.col("_bprior"), F.col("_iprior")] + ([initial] if initial is not None else [])
-    key_prior = key_prior.select("_bucket", order, F.greatest(*parts).alias(out))
-    # One row per distinct order value: a whole delivery can share one load
-    # instant, so a shuffle join on it would put that delivery in one task.
-    # Counted here rather than remembered, since each call sees new rows.
-    n_keys = key_prior.limit(BROADCAST_ROW_LIMIT + 1).count()
-    return keyed.join(lookup_side(key_prior, known_bound=n_keys), ["_bucket", order], "left").drop("_bucket")
-
-
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     """Add ``out``: 1, 2, ... in ``order``, which must be a total order of the rows.
 

@@ -64,13 +64,6 @@ def _out_of_int(c: Column) -> Column:
     return c.isNotNull() & ~((c > F.lit(float(INT_MIN) - 1.0)) & (c < F.lit(float(INT_MAX) + 1.0)))
 
 
-CHECKS = [
-    "rows", "bad_date", "bad_prop_code", "bad_crop_code", "null_fatalities", "null_injuries",
-    "fractional_count", "count_out_of_range", "null_propdmg", "null_cropdmg", "repeated_row",
-    "unmapped_label",
-]
-
-
 def validation_counts(raw_dated: DataFrame, codes: DataFrame, label_map: DataFrame,
                       copy_key: Sequence[str] = ("refnum",), date: str = "event_date",
                       label: str = "evtype") -> DataFrame:
@@ -78,9 +71,9 @@ def validation_counts(raw_dated: DataFrame, codes: DataFrame, label_map: DataFra
 
     ``copy_key`` identifies identical rows; in the storm feed rows with the
     same record number are copies, so the record number is enough and the
-    long text columns never enter the shuffle.  Rows are first counted per
-    copy group (the only shuffle); every other check rides along as a partial
-    count in the same aggregate.
+    long text columns never enter the shuffle.  The key is nearly unique, so
+    repeats are counted on their own, where only the key is shuffled; all other checks
+    are sums over the whole table, of which each task sends one row.
     """
     labels = lookup_side(distinct_lookup(label_map, label).withColumn("_mapped", F.lit(True)))
     flagged = with_code_flags(raw_dated, codes).join(labels, label, "left")
@@ -98,18 +91,16 @@ def validation_counts(raw_dated: DataFrame, codes: DataFrame, label_map: DataFra
         "null_cropdmg": F.col("cropdmg").isNull(),
         "unmapped_label": F.col("_mapped").isNull(),
     }
-    per_group = flagged.groupBy(*copy_key).agg(
-        *[F.count_if(t).alias(name) for name, t in tests.items()]
-    )
-    totals = per_group.agg(
-        *[F.sum(name).alias(name) for name in tests],
-        F.sum(F.col("rows") - 1).alias("repeated_row"),
-    )
-    stack = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("n_rows"))
-                  for c in CHECKS])
-    )
-    return totals.select(stack.alias("_c")).select("_c.check", "_c.n_rows")
+    totals = flagged.agg(*[F.count_if(t).alias(name) for name, t in tests.items()])
+    stack = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("n_rows")) for c in tests]))
+    repeated = _repeats(raw_dated, copy_key).agg(F.coalesce(F.sum("_repeats"), F.lit(0)).alias("n_rows"))
+    return totals.select(stack.alias("_c")).select("_c.check", "_c.n_rows").unionByName(
+        repeated.select(F.lit("repeated_row").alias("check"), "n_rows"))
+
+
+def _repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per distinct key, ``_repeats``: its rows beyond the first."""
+    return rows.groupBy(*key).agg((F.count(F.lit(1)) - 1).alias("_repeats"))
 
 
 def repeated_records(raw: DataFrame, copy_key: Sequence[str] = ("refnum",),
@@ -131,28 +122,23 @@ def load_audit(raw_dated: DataFrame, codes: DataFrame, file_col: str = "source_f
                loaded: str = "loaded_at") -> DataFrame:
     """Per delivery file: rows, quarantined rows, repeated rows, date and load ranges.
 
-    Aggregates first per (file, copy group), then per file; the partial
-    aggregation of the second step absorbs a file holding most of the rows.
+    Partial aggregation absorbs a file holding most of the rows.  Repeats are
+    counted apart, so that only the file's name and the copy key are shuffled row by row.
     """
     flagged = with_code_flags(raw_dated, codes)
     bad = F.col(date).isNull() | ~F.col("_listed_property") | ~F.col("_listed_crop")
-    per_copy = flagged.groupBy(file_col, *copy_key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(bad).alias("_bad"),
-        F.min(date).alias("_dmin"),
-        F.max(date).alias("_dmax"),
-        F.min(loaded).alias("_lmin"),
-        F.max(loaded).alias("_lmax"),
-    )
-    return per_copy.groupBy(file_col).agg(
-        F.sum("_n").alias("n_rows"),
-        F.sum("_bad").alias("n_quarantined"),
-        F.sum(F.col("_n") - 1).alias("n_repeated"),
-        F.min("_dmin").alias("min_date"),
-        F.max("_dmax").alias("max_date"),
-        F.min("_lmin").alias("first_loaded"),
-        F.max("_lmax").alias("last_loaded"),
+    per_file = flagged.groupBy(file_col).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(bad).alias("n_quarantined"),
+        F.min(date).alias("min_date"),
+        F.max(date).alias("max_date"),
+        F.min(loaded).alias("first_loaded"),
+        F.max(loaded).alias("last_loaded"),
     )
+    repeated = (_repeats(raw_dated, [file_col, *copy_key]).groupBy(F.col(file_col).alias("_file"))
+                .agg(F.sum("_repeats").alias("n_repeated")))
+    return per_file.join(repeated, F.col(file_col).eqNullSafe(F.col("_file"))).select(
+        file_col, "n_rows", "n_quarantined", "n_repeated", "min_date", "max_date", "first_loaded", "last_loaded")
 
 
 def share_of(df: DataFrame, predicate: Column, group: Sequence[str] = ()) -> DataFrame:

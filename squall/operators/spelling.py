@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from squall.functions.text import normal_form
 from squall.operators.graph import connected_components
+from squall.session import work_root
 
 _REST = 1 << 30
 
@@ -49,9 +50,13 @@ def spelling_links(labels: DataFrame, label: str = "evtype", min_length: int = 5
 
 
 def spelling_clusters(labels: DataFrame, label: str = "evtype", min_length: int = 5) -> DataFrame:
-    """``label, cluster, cluster_size`` for every distinct label."""
-    nodes = labels.select(label).where(F.col(label).isNotNull()).distinct()
-    comps = connected_components(nodes.select(F.col(label).alias("id")), spelling_links(labels, label, min_length))
+    """``label, cluster, cluster_size`` for every distinct label.
+
+    The distinct labels are checkpointed, so ``labels`` is read once.
+    """
+    work_root(labels.sparkSession)
+    nodes = labels.select(label).where(F.col(label).isNotNull()).distinct().checkpoint()
+    comps = connected_components(nodes.select(F.col(label).alias("id")), spelling_links(nodes, label, min_length))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(
         F.col("id").alias(label), F.col("component").alias("cluster"), "cluster_size"

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squall.operators.prefix import prior_running_max
+from squall.operators.lateness import earliest_loads, flag_late
 from squall.operators.quality import repeated_records
 from squall.plans import storm
 from squall.sources.schema import RAW_SCHEMA
 from squall.streaming.batch_log import BatchLog
 
 LATE_AFTER_DAYS = 30
+# Batches between two snapshots of a job that logs changes per key.
+SNAPSHOT_EVERY = 20
 
 
 def raw_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
@@ -111,17 +113,19 @@ def run_report_refresh(spark: SparkSession, landing: str, label_map: DataFrame,
 # ------------------------------------------------------------------ per-key state, update mode
 
 
-def _latest_per_key(log: BatchLog, key: str, columns: list[str]) -> DataFrame:
-    changes = log.read()
-    if changes is None:
-        return None
-    pick = F.max_by(F.struct(*columns), F.col("_batch"))
-    return changes.groupBy(key).agg(pick.alias("_v")).select(key, *[F.col(f"_v.{c}").alias(c) for c in columns])
+def _latest_per_key(changes: DataFrame, key: str) -> DataFrame:
+    """The newest change of each key, with the batch that made it."""
+    pick = F.max_by(F.struct(*[c for c in changes.columns if c != key]), F.col("_batch"))
+    return changes.groupBy(key).agg(pick.alias("_v")).select(key, "_v.*")
+
 
+def _changes_writer(log: BatchLog, key: str):
+    """Write each batch's changes; a snapshot takes in the newest change of every key before."""
 
-def _changes_writer(log: BatchLog):
     def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        changes = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        earlier = log.read(before=batch_id) if log.is_snapshot(batch_id) else None
+        log.write(changes if earlier is None else _latest_per_key(earlier.unionByName(changes), key), batch_id)
 
     return write
 
@@ -141,9 +145,10 @@ def run_first_seen_labels(spark: SparkSession, landing: str, checkpoint: str, ou
         F.col("_first.source_file").alias("first_file"),
         "n_rows",
     )
-    log = BatchLog(spark, f"{output}/changes")
-    _run(state.writeStream.outputMode("update").foreachBatch(_changes_writer(log)), checkpoint)
-    return _latest_per_key(log, "evtype", ["first_loaded", "first_file", "n_rows"])
+    log = BatchLog(spark, f"{output}/changes", SNAPSHOT_EVERY)
+    _run(state.writeStream.outputMode("update").foreachBatch(_changes_writer(log, "evtype")), checkpoint)
+    changes = log.read()
+    return None if changes is None else _latest_per_key(changes, "evtype").drop("_batch")
 
 
 def run_repeated_records(spark: SparkSession, landing: str, checkpoint: str, output: str,
@@ -155,46 +160,28 @@ def run_repeated_records(spark: SparkSession, landing: str, checkpoint: str, out
     """
     raw = raw_stream(spark, landing, max_files_per_trigger)
     groups = repeated_records(raw).select("refnum", "source_file", "n_copies")
-    log = BatchLog(spark, f"{output}/changes")
-    _run(groups.writeStream.outputMode("update").foreachBatch(_changes_writer(log)), checkpoint)
-    out = _latest_per_key(log, "refnum", ["source_file", "n_copies"])
-    if out is None:
+    log = BatchLog(spark, f"{output}/changes", SNAPSHOT_EVERY)
+    _run(groups.writeStream.outputMode("update").foreachBatch(_changes_writer(log, "refnum")), checkpoint)
+    changes = log.read()
+    if changes is None:
         return spark.createDataFrame([], "refnum bigint, source_file string, n_copies bigint")
-    return out
+    return _latest_per_key(changes, "refnum").drop("_batch")
 
 
 # ------------------------------------------------------------------ arrival lateness
 
 
-STATE_SCHEMA = T.StructType([T.StructField("max_date", T.DateType(), True)])
-
+STATE_SCHEMA = "event_date date, loaded_at timestamp"
 
-def flag_late(batch: DataFrame, prior_max, days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Add ``late`` and return it with the batch's new running maximum date.
-
-    A row is late when its event date is more than ``days`` days before the
-    latest event date among rows loaded strictly earlier - in earlier batches
-    (``prior_max``) or earlier in this batch.
-    """
-    dated = storm.with_event_date(batch)
-    initial = F.lit(prior_max).cast("date")
-    bucket = F.date_trunc("hour", F.col("loaded_at"))
-    marked = prior_running_max(dated, "loaded_at", "event_date", bucket, "_prior", initial)
-    late = F.coalesce(F.col("event_date") < F.date_sub(F.col("_prior"), days), F.lit(False))
-    return marked.withColumn("late", late).drop("_prior")
 
+def _lateness_writer(state: BatchLog, out: BatchLog, summarize):
+    """Write each batch's summary; the state is the earliest load time per event date so far."""
 
-def _lateness_writer(spark: SparkSession, state: BatchLog, out: BatchLog, summarize):
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = state.latest(STATE_SCHEMA, before=batch_id)
-        prior_max = prev.first()["max_date"] if prev is not None else None
-        batch = batch.persist()
-        flagged = flag_late(batch, prior_max)
-        out.write(summarize(flagged), batch_id)
-        new_max = storm.with_event_date(batch).agg(F.max("event_date").alias("m")).first()["m"]
-        best = max([d for d in (prior_max, new_max) if d is not None], default=None)
-        state.write(spark.createDataFrame([(best,)], STATE_SCHEMA), batch_id)
-        batch.unpersist()
+        dated = storm.with_event_date(batch)
+        known = state.batch(batch_id - 1, STATE_SCHEMA) if batch_id else None
+        state.write(earliest_loads(dated, known), batch_id)
+        out.write(summarize(flag_late(dated, state.batch(batch_id, STATE_SCHEMA), LATE_AFTER_DAYS)), batch_id)
 
     return write
 
@@ -212,7 +199,7 @@ def run_late_events(spark: SparkSession, landing: str, checkpoint: str, output:
         )
 
     state, out = BatchLog(spark, f"{output}/state"), BatchLog(spark, f"{output}/counts")
-    _run(raw.writeStream.foreachBatch(_lateness_writer(spark, state, out, summarize)), checkpoint)
+    _run(raw.writeStream.foreachBatch(_lateness_writer(state, out, summarize)), checkpoint)
     counts = out.read()
     if counts is None:
         return spark.createDataFrame([], "event_year int, n_rows bigint, n_late bigint")
@@ -237,7 +224,7 @@ def run_daily_type_counts(spark: SparkSession, landing: str, label_map: DataFram
         return clean.groupBy("date", "event_type").agg(F.count(F.lit(1)).alias("n_events"))
 
     state, out = BatchLog(spark, f"{output}/state"), BatchLog(spark, f"{output}/counts")
-    _run(raw.writeStream.foreachBatch(_lateness_writer(spark, state, out, summarize)), checkpoint)
+    _run(raw.writeStream.foreachBatch(_lateness_writer(state, out, summarize)), checkpoint)
     counts = out.read()
     if counts is None:
         return spark.createDataFrame([], "date date, event_type string, n_events bigint")

@@ -1,6 +1,7 @@
 """Physical plans: lookups broadcast, no Python in the hot path, no sort of the fact table."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from squall.plans import jobs
 
@@ -53,3 +54,18 @@ def test_rating_summary_pushes_its_filter_and_prunes(spark, base):
 def test_state_summary_reads_state_but_not_free_text(spark, base):
     read = _storm_scan(_plan(jobs.impact_by_state(spark, base))).split("ReadSchema: ")[1]
     assert "state:" in read and "remarks" not in read and "f_scale" not in read
+
+
+@pytest.mark.parametrize("name", ["validate_raw_events", "load_audit_by_file"])
+def test_record_numbers_are_shuffled_without_other_counters(spark, base, name):
+    keys = lambda line: line.partition("keys=[")[2].partition("]")[0]
+    shuffled = [line for line in _plan(getattr(jobs, name)(spark, base)).splitlines() if "refnum" in keys(line) and "partial_" in line]
+    assert shuffled and all(line.count("partial_") == 1 for line in shuffled)
+
+
+def test_unusable_counts_and_labels_are_read_once(spark, base):
+    from squall.operators.outliers import unusable_counts
+
+    events = spark.read.parquet(f"{base}/storm_events.parquet").withColumn("event_type", F.col("evtype"))
+    assert _plan(unusable_counts(events, ["fatalities", "injuries"])).count("FileScan parquet") == 1
+    assert "FileScan parquet" not in _plan(jobs.label_spelling_clusters(spark, base))

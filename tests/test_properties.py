@@ -103,21 +103,22 @@ def test_components_of_a_long_chain(spark):
     assert len(got) == n
 
 
-def test_prior_running_max_matches_brute_force_with_a_hot_instant(spark):
+def test_late_rows_match_brute_force_with_a_hot_instant(spark):
     import datetime as dt
 
-    from squall.operators.prefix import prior_running_max
+    from squall.operators.lateness import earliest_loads, flag_late
 
-    t0 = dt.datetime(2020, 1, 1)
-    # A third of the rows share one load instant; some values are null.
-    rows = [(i, t0 + dt.timedelta(minutes=(i % 7) * 50), None if i % 11 == 0 else (i * 37) % 101) for i in range(60)]
-    rows += [(100 + i, t0 + dt.timedelta(minutes=125), (i * 13) % 97) for i in range(30)]
-    df = spark.createDataFrame(rows, "id int, at timestamp, v int")
-    got = prior_running_max(df, "at", "v", F.date_trunc("hour", F.col("at")), "prior", F.lit(40))
-    got = {r["id"]: r["prior"] for r in got.collect()}
+    t0, d0 = dt.datetime(2020, 1, 1), dt.date(2019, 1, 1)
+    # A third of the rows share one load instant; some dates and load times are null.
+    rows = [(i, t0 + dt.timedelta(minutes=(i % 7) * 50), None if i % 11 == 0 else d0 + dt.timedelta((i * 37) % 101)) for i in range(60)]
+    rows += [(100 + i, t0 + dt.timedelta(minutes=125), d0 + dt.timedelta((i * 13) % 97)) for i in range(30)]
+    rows += [(200, None, d0), (201, t0 + dt.timedelta(days=9), d0 + dt.timedelta(70)), (202, t0 + dt.timedelta(days=9), d0 + dt.timedelta(69))]
+    df = spark.createDataFrame(rows, "id int, loaded_at timestamp, event_date date")
+    known = earliest_loads(df.where("id < 40"))
+    got = {r["id"]: r["late"] for r in flag_late(df, earliest_loads(df.where("id >= 40"), known), 30).collect()}
 
-    def expected(at):
-        earlier = [v for _, a, v in rows if a < at and v is not None]
-        return max(earlier + [40])
+    def expected(at, date):
+        return bool(at and date) and any(a and d and a < at and d > date + dt.timedelta(30) for _, a, d in rows)
 
-    assert got == {i: expected(a) for i, a, _ in rows}
+    assert got == {i: expected(a, d) for i, a, d in rows}
+    assert 5 < sum(got.values()) < len(rows) - 5

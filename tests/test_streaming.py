@@ -71,14 +71,16 @@ def test_type_totals_and_report_refresh(spark, tables, data_root, per_trigger):
     _same(_phased(spark, tables, report, per_trigger)[0], jobs.top_k(spark, f"{data_root}/odd"))
 
 
-def test_first_seen_and_repeated(spark, tables):
-    first, _ = _phased(spark, tables, lambda s, c, o, n: S.run_first_seen_labels(spark, s, c, o, n), 2)
+@pytest.mark.parametrize("snapshot_every", [20, 2])
+def test_first_seen_and_repeated(spark, tables, monkeypatch, snapshot_every):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", snapshot_every)
+    first, _ = _phased(spark, tables, lambda s, c, o, n: S.run_first_seen_labels(spark, s, c, o, n), 1)
     ev = tables.events
     want = ev.groupBy("evtype").agg(
         F.min(F.struct("loaded_at", "source_file")).alias("f"), F.count(F.lit(1)).alias("n_rows")
     ).select("evtype", "f.loaded_at", "f.source_file", "n_rows")
     _same(first.select("evtype", "first_loaded", "first_file", "n_rows"), want)
-    rep, _ = _phased(spark, tables, lambda s, c, o, n: S.run_repeated_records(spark, s, c, o, n), 2)
+    rep, _ = _phased(spark, tables, lambda s, c, o, n: S.run_repeated_records(spark, s, c, o, n), 1)
     _same(rep.select("refnum", "source_file", "n_copies"), Q.repeated_records(ev).select("refnum", "source_file", "n_copies"))
 
 
