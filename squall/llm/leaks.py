@@ -11,6 +11,7 @@ punctuation don't.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,61 @@ _KEPT = np.zeros(256, bool)
 _KEPT[48:58] = _KEPT[65:91] = _KEPT[97:123] = _KEPT[128:] = True
 
 
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The characters that count, where they stand, and the offsets of the texts in both."""
+@lru_cache(maxsize=1)
+def _folds() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each code point's caseless form (0 where it is its own), these forms in UTF-8, and their lengths.
+
+    Letters go through their capitals, so that a text and its copy in capitals
+    agree also where capitals tell less: ß and SS, ς and σ, ı and i.
+    """
+    forms, row = [b""], np.zeros(0x20000, np.int64)  # no letter beyond the first two planes has case
+    for code in range(128, len(row)):
+        form = "i" if code == 0x130 else chr(code).upper().casefold()
+        if form != chr(code):
+            row[code] = len(forms)
+            forms.append(form.encode())
+    size = np.array([len(f) for f in forms])
+    return row, np.frombuffer(b"".join(f.ljust(size.max(), b"\0") for f in forms), np.uint8).reshape(len(forms), -1), size
+
+
+def _caseless(letters: np.ndarray, where: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The letters with characters beyond ASCII in their caseless forms, and where each one's source starts and ends."""
+    ends = where + 1
+    rows, forms, sizes = _folds()
+    lead = np.flatnonzero(letters >= 0xC2)
+    first = letters[lead]
+    size = 2 + (first >= 0xE0) + (first >= 0xF0)
+    code, valid = first & (0x7F >> size), np.ones(len(lead), bool)
+    padded = np.append(letters, np.zeros(3, np.uint8))
+    for nth in (1, 2, 3):
+        byte, inside = padded[lead + nth], size > nth
+        code = np.where(inside, code << 6 | byte & 0x3F, code)
+        valid &= ~inside | (byte & 0xC0 == 0x80)
+    row = np.where(valid & (code < len(rows)), rows[np.minimum(code, len(rows) - 1)], 0)
+    lead, size, row = lead[row > 0], size[row > 0], row[row > 0]
+    new = sizes[row]
+    if (new != size).any():
+        count = np.ones(len(letters), np.int64)
+        at, old = lead[new != size], size[new != size]
+        count[at] = new[new != size]
+        for nth in (1, 2, 3):
+            count[at[old > nth] + nth] = 0
+        ends[at] = ends[at + old - 1]
+        source = np.repeat(np.arange(len(letters)), count)
+        letters, where, ends = letters[source], where[source], ends[source]
+        lead = (np.cumsum(count) - count)[lead]
+    for nth in range(forms.shape[1]):
+        held = new > nth
+        letters[lead[held] + nth] = forms[row[held], nth]
+    return letters, where, ends
+
+
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The characters that count, where each starts and ends, and the offsets of the texts in them and in bytes."""
     data, offsets = joined(texts)
     where = np.flatnonzero(_KEPT[data])
-    return _LOWER[data[where]], where, np.searchsorted(where, offsets), offsets
+    letters, where, ends = _caseless(_LOWER[data[where]], where)
+    return letters, where, ends, np.searchsorted(where, offsets), offsets
 
 
 def edit_budget(length: int, q: int = Q, share: float = EDIT_SHARE) -> int:
@@ -47,7 +98,7 @@ class Items:
     """The q-grams of a block of benchmark items, ready for look-up."""
 
     def __init__(self, ids: list, texts: pa.Array, q: int = Q, share: float = EDIT_SHARE):
-        letters, _, bounds, _ = _letters(texts)
+        letters, _, _, bounds, _ = _letters(texts)
         self.ids, self.letters = ids, [letters[a:b] for a, b in zip(bounds, bounds[1:])]
         size = np.diff(bounds)
         edits = np.array([edit_budget(n, q, share) for n in size], np.int64)
@@ -64,7 +115,7 @@ class Items:
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item, distance, and first and end byte of each copy, once each."""
-        letters, where, bounds, offsets = _letters(texts)
+        letters, where, ends, bounds, offsets = _letters(texts)
         grams = gram_hashes(letters, self.q)
         at = np.flatnonzero(self.seen[grams & BITS])
         low = np.searchsorted(self.grams, grams[at], "left")
@@ -95,7 +146,7 @@ class Items:
             found = align(item_letters, region, int(self.edits[i]), 2 * width)
             if found:
                 distance, first_letter, end_letter = found
-                span = (int(where[start + first_letter] - offsets[r]), int(where[start + end_letter - 1] - offsets[r]) + 1)
+                span = (int(where[start + first_letter] - offsets[r]), int(ends[start + end_letter - 1] - offsets[r]))
                 if (r, i, span) not in told:
                     told.add((r, i, span))
                     yield r, i, distance, *span
