@@ -166,14 +166,34 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> Field:
     return out
 
 
-def label_texts(texts: pa.Array, model: Field) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's share per language over its words with letters, all words' probabilities, and the first word of each text."""
+@dataclass
+class Runs:
+    """Runs of neighbouring words in one language: text, first and last word, language, and the summed probabilities of their words.
+
+    Words without a letter start and end no run and add nothing to it.
+    """
+
+    text: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    language: np.ndarray
+    shares: np.ndarray
+
+
+def label_texts(texts: pa.Array, model: Field) -> Runs:
+    """The runs of all texts, in order; words count from 0 in each text."""
     words, places, bounds = split_words(texts)
-    scores = word_scores(words, model.weights)[places]
-    shares = forward_backward(scores, bounds, model.transitions)
+    shares = forward_backward(word_scores(words, model.weights)[places], bounds, model.transitions)
     lettered = ~pc.equal(words, "").to_numpy(zero_copy_only=False) if len(words) else np.zeros(0, bool)
-    sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(shares * lettered[places][:, None], 0)])
-    return sums[bounds[1:]] - sums[bounds[:-1]], shares, bounds
+    held = np.flatnonzero(lettered[places])
+    shares, text = shares[held], np.searchsorted(bounds, held, "right") - 1
+    best = shares.argmax(1)
+    new = np.ones(len(held), bool)
+    new[1:] = (text[1:] != text[:-1]) | (best[1:] != best[:-1])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(held))[: len(first)] - 1
+    place = held - bounds[text]
+    return Runs(text[first], place[first], place[last], best[first], np.add.reduceat(shares, first) if len(first) else shares)
 
 
 def sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, chars: int = SAMPLE_CHARS) -> tuple[list[str], list[str]]:
@@ -191,24 +211,43 @@ def sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, chars: int
     return rows["text"].to_pylist(), rows["lang"].to_pylist()
 
 
-def predict(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each row's language and the share of its words in it; ``und`` and 0 without a letter or a text."""
-    languages = np.array([*model.languages, UNDETERMINED])
+def label_runs(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row's id and ``runs``, its stretches of words in one language, in order.
+
+    Words are what stands between white space, counted from 0; ``end`` is exclusive.  ``shares``
+    sums the probabilities of the run's words for each of the model's languages.  Texts without a letter have no runs.
+    """
+    languages = pa.array(model.languages, pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", BATCH_BYTES):
-            shares = label_texts(batch.column("text"), model)[0]
-            total = shares.sum(1)
-            best = np.where(total > 0, shares.argmax(1), len(model.languages)) if len(model.languages) else np.zeros(len(total), int)
-            score = np.clip(shares.max(1, initial=0) / np.maximum(total, 1e-12), 0, 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(languages[best].tolist(), pa.string()), pa.array(score)], ["id", "lang_pred", "score"])
+            found = label_texts(batch.column("text"), model)
+            shares = pa.ListArray.from_arrays(
+                pa.array(np.arange(len(found.text) + 1) * len(languages), pa.int32()), pa.array(found.shares.ravel(), pa.float64()))
+            runs = pa.StructArray.from_arrays(
+                [languages.take(pa.array(found.language)), pa.array(found.first), pa.array(found.last + 1), shares],
+                ["lang", "start", "end", "shares"])
+            firsts = pa.array(np.searchsorted(found.text, np.arange(batch.num_rows + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(firsts, runs)], ["id", "runs"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double")
+    kind = rows.schema["id"].dataType.simpleString()
+    return (rows.mapInArrow(run, f"id {kind}, runs array<struct<lang:string,start:long,end:long,shares:array<double>>>")
             .withColumnRenamed("id", id_col))
 
 
+def predict(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row's language and the share of its words in it, from its runs; ``und`` and 0 without a letter or a text."""
+    none = F.array_repeat(F.lit(0.0), len(model.languages))
+    add = lambda sums, run: F.zip_with(sums, run["shares"], lambda a, b: a + b)
+    found = label_runs(docs, model, id_col, text_col).withColumn("sums", F.aggregate("runs", none, add))
+    best, total = F.array_max("sums"), F.aggregate("sums", F.lit(0.0), lambda a, b: a + b)
+    language = F.array(*[F.lit(x) for x in model.languages])[(F.array_position("sums", best) - 1).cast("int")]
+    some = F.size("runs") > 0
+    return found.select(id_col, F.when(some, language).otherwise(UNDETERMINED).alias("lang_pred"),
+                        F.when(some, F.least(best / total, F.lit(1.0))).otherwise(0.0).alias("score"))
+
+
 def held_out(id_col: str = "doc_id"):
     """Whether a row is kept from training: a fifth of the ids, by their checksum."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
