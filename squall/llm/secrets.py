@@ -34,12 +34,29 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
-RULES = (
+BASE_RULES = (
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", 1, r"[0-9a-f]{32,}", 0, 32),
 )
 
+_KEY_NAME = r"[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+_SERVICE_TOKENS = (
+    r"gh[opsur]_[A-Za-z0-9]{36,}", r"github_pat_[A-Za-z0-9_]{22,}", r"gl[a-z]{2,5}-[A-Za-z0-9_-]{20,}",
+    r"xox[a-z]-[A-Za-z0-9-]{10,}", r"xapp-[A-Za-z0-9-]{10,}", r"[rs]k_(?:live|test)_[A-Za-z0-9]{16,}", r"whsec_[A-Za-z0-9+/=]{24,}",
+    r"sk-(?:[a-z0-9]{2,12}-)*[A-Za-z0-9_]{20,}[A-Za-z0-9_-]*", r"AIza[A-Za-z0-9_-]{35,}", r"ya29\.[A-Za-z0-9_-]{20,}", r"ASIA[A-Z0-9]{16,}",
+    r"npm_[A-Za-z0-9]{36,}", r"pypi-[A-Za-z0-9_-]{50,}", r"hf_[A-Za-z0-9]{30,}", r"SG\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}",
+    r"do[opr]_v1_[0-9a-f]{64}", r"shp(?:at|ca|pa|ss)_[0-9A-Fa-f]{32}",
+)
+
+# A key block whose end is cut off goes as far as its lines of base64 do.
+RULES = BASE_RULES + (
+    Rule("private_key", 1, rf"-----BEGIN\x20{_KEY_NAME}(?:(?:(?!-----)[\s\S])*+-----END\x20{_KEY_NAME}|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{{16,}}+)*+)", 0, 100),
+    Rule("service_token", 1, rf"(?<![A-Za-z0-9_])(?:{'|'.join(_SERVICE_TOKENS)})", 0, 1),
+    Rule("web_token", 1, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}", 0, 1),
+    Rule("url_password", 1, r"""(?<=://)[^\s/?#:@"'<>]*+:[^\s/?#"'<>]+(?=@)""", 0, 2),
+)
+
 LEDGER_SCHEMA = "blob binary, rules array<string>, hits array<struct<rule:string,start:long,end:long>>"
 
 
@@ -127,13 +144,15 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 def find_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts and places of the secrets in each row's text, in characters from 0, ends exclusive.
 
-    Rows whose text is null or holds no secret get zero counts and empty lists.
+    ``spans`` lists the findings of all rules; the counts and ``base_sha256``, the digest of
+    the base rules' spans, don't change when other rules are added.  Rows whose text is null or holds no secret get zero counts and empty lists.
     """
     found = update_ledger(docs.select(F.col(id_col).alias("path"), F.col(text_col).alias("text")), ledger)
     count = lambda kind: F.size(F.filter("hits", lambda h: h["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    spans = F.array_join(F.transform("hits", lambda h: F.concat_ws(":", h["kind"], h["start"], h["end"])), ",")
-    return found.select(F.col("path").alias("doc_id"), *[count(r.kind) for r in RULES],
-                        F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
+    spans = lambda hits: F.array_join(F.transform(hits, lambda h: F.concat_ws(":", h["kind"], h["start"], h["end"])), ",")
+    base = F.filter("hits", lambda h: h["kind"].isin([r.kind for r in BASE_RULES]))
+    return found.select(F.col("path").alias("doc_id"), *[count(r.kind) for r in BASE_RULES],
+                        F.sha2(spans(base).cast("binary"), 256).alias("base_sha256"), spans("hits").alias("spans"))
 
 
 def mask(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
