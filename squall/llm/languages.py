@@ -29,6 +29,7 @@ GRAMS = (2, 3, 4)
 CHAIN = 40
 ROUNDS = 30
 BATCH_BYTES = 6 << 20
+STRETCH = 20
 
 
 @dataclass
@@ -258,6 +259,43 @@ def learn(docs: DataFrame) -> Field:
     return train(*sample(docs.where(~held_out())))
 
 
+def evidence(texts: pa.Array, model: Field) -> np.ndarray:
+    """How far the words of each text score above the average language; minus infinity without a letter.
+
+    Each stretch of ``STRETCH`` words counts for the language that it fits best, so a text
+    may switch languages.  Words of an unknown language speak for many, a few each, and add up to little.
+    """
+    words, places, bounds = split_words(texts)
+    lettered = ~pc.equal(words, "").to_numpy(zero_copy_only=False) if len(words) else np.zeros(0, bool)
+    held = np.flatnonzero(lettered[places])
+    text = np.searchsorted(bounds, held, "right") - 1
+    count = np.bincount(text, minlength=len(texts))
+    total = np.zeros(len(texts))
+    if len(held) and len(model.languages) > 1:
+        nth = np.arange(len(held)) - (np.cumsum(count) - count)[text]
+        first = np.flatnonzero(nth % STRETCH == 0)
+        sums = np.add.reduceat(word_scores(words, model.weights)[places[held]], first)
+        total = np.bincount(text[first], sums.max(1) - sums.mean(1), len(texts))
+    return np.where(count > 0, total / np.maximum(count, 1), -np.inf)
+
+
+def least_evidence(docs: DataFrame, model: Field) -> float:
+    """The evidence that a text in a learned language has: a quarter of what 99 of 100 held-out texts reach; 0 without such texts."""
+    found = evidence(pa.array(sample(docs.where(held_out()))[0], pa.large_string()), model)
+    found = found[np.isfinite(found)]
+    return float(np.quantile(found, 0.01)) / 4 if len(found) else 0.0
+
+
+def in_no_language(docs: DataFrame, model: Field, least: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ids of the rows whose text has no letter or less evidence than ``least``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", BATCH_BYTES):
+            yield batch.select(["id"]).filter(pa.array(evidence(batch.column("text"), model) < least))
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}").withColumnRenamed("id", id_col)
+
+
 def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of all documents, by a model learned from four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
