@@ -262,6 +262,8 @@ def learn(docs: DataFrame) -> Field:
 def evidence(texts: pa.Array, model: Field) -> np.ndarray:
     """How far the words of each text score above the average language; minus infinity without a letter.
 
+    Texts of fewer than ``STRETCH`` words tell too little to be judged and get infinity.
+
     Each stretch of ``STRETCH`` words counts for the language that it fits best, so a text
     may switch languages.  Words of an unknown language speak for many, a few each, and add up to little.
     """
@@ -276,7 +278,7 @@ def evidence(texts: pa.Array, model: Field) -> np.ndarray:
         first = np.flatnonzero(nth % STRETCH == 0)
         sums = np.add.reduceat(word_scores(words, model.weights)[places[held]], first)
         total = np.bincount(text[first], sums.max(1) - sums.mean(1), len(texts))
-    return np.where(count > 0, total / np.maximum(count, 1), -np.inf)
+    return np.where(count >= STRETCH, total / np.maximum(count, 1), np.where(count > 0, np.inf, -np.inf))
 
 
 def least_evidence(docs: DataFrame, model: Field) -> float:
