@@ -49,7 +49,9 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False), dtype=np.int64)])
     coded = lists.flatten().dictionary_encode()
-    plain = pc.utf8_lower(pc.replace_substring_regex(coded.dictionary, r"[^\p{L}\p{M}]+", "")).dictionary_encode()
+    # Marks stay with their letters; without one, as in emoji, they are no word.
+    lettered = pc.replace_substring_regex(pc.replace_substring_regex(coded.dictionary, r"[^\p{L}\p{M}]+", ""), r"^\p{M}+$", "")
+    plain = pc.utf8_lower(lettered).dictionary_encode()
     places = plain.indices.to_numpy(zero_copy_only=False)[coded.indices.to_numpy(zero_copy_only=False)] if len(coded) else np.zeros(0, np.int64)
     return plain.dictionary, places, bounds
 
@@ -216,8 +218,12 @@ def label_runs(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col:
     """Each row's id and ``runs``, its stretches of words in one language, in order.
 
     Words are what stands between white space, counted from 0; ``end`` is exclusive.  ``shares``
-    sums the probabilities of the run's words for each of the model's languages.  Texts without a letter have no runs.
+    sums the probabilities of the run's words for each of the model's languages.  Texts without a letter have no runs,
+    nor has any text if the model knows no language.
     """
+    runs_type = "array<struct<lang:string,start:long,end:long,shares:array<double>>>"
+    if not model.languages:
+        return docs.select(id_col, F.array().cast(runs_type).alias("runs"))
     languages = pa.array(model.languages, pa.string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,12 +239,14 @@ def label_runs(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col:
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(run, f"id {kind}, runs array<struct<lang:string,start:long,end:long,shares:array<double>>>")
+    return (rows.mapInArrow(run, f"id {kind}, runs {runs_type}")
             .withColumnRenamed("id", id_col))
 
 
 def predict(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Each row's language and the share of its words in it, from its runs; ``und`` and 0 without a letter or a text."""
+    """Each row's language and the share of its words in it, from its runs; ``und`` and 0 without a letter, a text or labels to learn from."""
+    if not model.languages:
+        return docs.select(id_col, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     none = F.array_repeat(F.lit(0.0), len(model.languages))
     add = lambda sums, run: F.zip_with(sums, run["shares"], lambda a, b: a + b)
     found = label_runs(docs, model, id_col, text_col).withColumn("sums", F.aggregate("runs", none, add))
@@ -259,40 +267,58 @@ def learn(docs: DataFrame) -> Field:
     return train(*sample(docs.where(~held_out())))
 
 
-def evidence(texts: pa.Array, model: Field) -> np.ndarray:
-    """How far the words of each text score above the average language; minus infinity without a letter.
-
-    Texts of fewer than ``STRETCH`` words tell too little to be judged and get infinity.
+def evidence(texts: pa.Array, model: Field) -> tuple[np.ndarray, np.ndarray]:
+    """How far the words of each text score above the average language, and how many words it has; minus infinity without one.
 
     Each stretch of ``STRETCH`` words counts for the language that it fits best, so a text
     may switch languages.  Words of an unknown language speak for many, a few each, and add up to little.
     """
-    words, places, bounds = split_words(texts)
-    lettered = ~pc.equal(words, "").to_numpy(zero_copy_only=False) if len(words) else np.zeros(0, bool)
-    held = np.flatnonzero(lettered[places])
-    text = np.searchsorted(bounds, held, "right") - 1
-    count = np.bincount(text, minlength=len(texts))
+    scores, count = lettered_scores(texts, model)
+    text = np.repeat(np.arange(len(count)), count)
     total = np.zeros(len(texts))
-    if len(held) and len(model.languages) > 1:
-        nth = np.arange(len(held)) - (np.cumsum(count) - count)[text]
+    if len(scores) and len(model.languages) > 1:
+        nth = np.arange(len(scores)) - (np.cumsum(count) - count)[text]
         first = np.flatnonzero(nth % STRETCH == 0)
-        sums = np.add.reduceat(word_scores(words, model.weights)[places[held]], first)
+        sums = np.add.reduceat(scores, first)
         total = np.bincount(text[first], sums.max(1) - sums.mean(1), len(texts))
-    return np.where(count >= STRETCH, total / np.maximum(count, 1), np.where(count > 0, np.inf, -np.inf))
+    return np.where(count > 0, total / np.maximum(count, 1), -np.inf), count
 
 
-def least_evidence(docs: DataFrame, model: Field) -> float:
-    """The evidence that a text in a learned language has: a quarter of what 99 of 100 held-out texts reach; 0 without such texts."""
-    found = evidence(pa.array(sample(docs.where(held_out()))[0], pa.large_string()), model)
-    found = found[np.isfinite(found)]
-    return float(np.quantile(found, 0.01)) / 4 if len(found) else 0.0
+def lettered_scores(texts: pa.Array, model: Field) -> tuple[np.ndarray, np.ndarray]:
+    """The scores of all words with a letter, and how many of them each text has."""
+    words, places, bounds = split_words(texts)
+    lettered = ~pc.equal(words, "").to_numpy(zero_copy_only=False) if len(words) else np.zeros(0, bool)
+    held = np.flatnonzero(lettered[places])
+    count = np.bincount(np.searchsorted(bounds, held, "right") - 1, minlength=len(texts))
+    return word_scores(words, model.weights)[places[held]], count
+
+
+def least_evidence(docs: DataFrame, model: Field) -> np.ndarray:
+    """The evidence that a text in a learned language has, by its number of words; the last entry holds for ``STRETCH`` words and more.
+
+    Long texts need a quarter of what 99 of 100 held-out texts reach.  Short ones need no more than
+    that, and at most half of what 999 of 1,000 pieces of that length reach, since few words tell less.  Without held-out texts nothing is asked.
+    """
+    out = np.zeros(STRETCH + 1)
+    texts = pa.array(sample(docs.where(held_out()))[0], pa.large_string())
+    found, count = evidence(texts, model)
+    if not (count >= STRETCH).any() or len(model.languages) < 2:
+        return out
+    out[:] = np.quantile(found[count >= STRETCH], 0.01) / 4
+    sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(lettered_scores(texts, model)[0], 0)])
+    for size in range(1, STRETCH):
+        first = np.arange(0, len(sums) - size, size)
+        pieces_ = sums[first + size] - sums[first]
+        out[size] = min(out[size], np.quantile((pieces_.max(1) - pieces_.mean(1)) / size, 0.001) / 2)
+    return out
 
 
-def in_no_language(docs: DataFrame, model: Field, least: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The ids of the rows whose text has no letter or less evidence than ``least``."""
+def in_no_language(docs: DataFrame, model: Field, least: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ids of the rows whose text has no letter or less evidence than ``least`` asks of its length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", BATCH_BYTES):
-            yield batch.select(["id"]).filter(pa.array(evidence(batch.column("text"), model) < least))
+            found, count = evidence(batch.column("text"), model)
+            yield batch.select(["id"]).filter(pa.array(found < least[np.minimum(count, len(least) - 1)]))
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}").withColumnRenamed("id", id_col)

@@ -40,11 +40,12 @@ BASE_RULES = (
     Rule("hex", 1, r"[0-9a-f]{32,}", 0, 32),
 )
 
+# Repeated groups are possessive: others recurse for each repetition and overflow the stack on long near-matches.
 _KEY_NAME = r"[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----"
 _SERVICE_TOKENS = (
     r"gh[opsur]_[A-Za-z0-9]{36,}", r"github_pat_[A-Za-z0-9_]{22,}", r"gl[a-z]{2,5}-[A-Za-z0-9_-]{20,}",
     r"xox[a-z]-[A-Za-z0-9-]{10,}", r"xapp-[A-Za-z0-9-]{10,}", r"[rs]k_(?:live|test)_[A-Za-z0-9]{16,}", r"whsec_[A-Za-z0-9+/=]{24,}",
-    r"sk-(?:[a-z0-9]{2,12}-)*[A-Za-z0-9_]{20,}[A-Za-z0-9_-]*", r"AIza[A-Za-z0-9_-]{35,}", r"ya29\.[A-Za-z0-9_-]{20,}", r"ASIA[A-Z0-9]{16,}",
+    r"sk-(?:[a-z0-9]{2,12}-){0,6}+[A-Za-z0-9_]{20,}[A-Za-z0-9_-]*", r"AIza[A-Za-z0-9_-]{35,}", r"ya29\.[A-Za-z0-9_-]{20,}", r"ASIA[A-Z0-9]{16,}",
     r"npm_[A-Za-z0-9]{36,}", r"pypi-[A-Za-z0-9_-]{50,}", r"hf_[A-Za-z0-9]{30,}", r"SG\.[A-Za-z0-9_-]{16,}\.[A-Za-z0-9_-]{16,}",
     r"do[opr]_v1_[0-9a-f]{64}", r"shp(?:at|ca|pa|ss)_[0-9A-Fa-f]{32}",
 )
@@ -52,7 +53,7 @@ _SERVICE_TOKENS = (
 # A key block whose end is cut off goes as far as its lines of base64 do.
 RULES = BASE_RULES + (
     Rule("private_key", 1, rf"-----BEGIN\x20{_KEY_NAME}(?:(?:(?!-----)[\s\S])*+-----END\x20{_KEY_NAME}|(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{{16,}}+)*+)", 0, 100),
-    Rule("service_token", 1, rf"(?<![A-Za-z0-9_])(?:{'|'.join(_SERVICE_TOKENS)})", 0, 1),
+    Rule("service_token", 2, rf"(?<![A-Za-z0-9_])(?:{'|'.join(_SERVICE_TOKENS)})", 0, 1),
     Rule("web_token", 1, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}", 0, 1),
     Rule("url_password", 1, r"""(?<=://)[^\s/?#:@"'<>]*+:[^\s/?#"'<>]+(?=@)""", 0, 2),
 )
