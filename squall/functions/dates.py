@@ -34,3 +34,9 @@ def parse_mdy_timestamp(text: Column | str) -> Column:
 def parse_mdy_date(text: Column | str) -> Column:
     """Calendar date of :func:`parse_mdy_timestamp`; the time of day is dropped."""
     return parse_mdy_timestamp(text).cast("date")
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The calendar date of a timestamp in UTC, whatever the session's time zone."""
+    t = F.col(instant) if isinstance(instant, str) else instant
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))

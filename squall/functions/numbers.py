@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
-# Amounts are held with all their decimals, multipliers in decimal(10, 0).  Their
-# product is rounded to the cent, and sums of it fit decimal(38, 2).
-AMOUNT_TYPE = "decimal(26,8)"
+# Amounts are held with 11 decimals, which a multiplier of a billion turns into whole
+# cents; multipliers are decimal(10, 0).  Their product is rounded to the cent, and sums of it
+# fit decimal(38, 2).  Amounts from 1e16 on don't fit and read as unknown (null).
+AMOUNT_TYPE = "decimal(27,11)"
 DOLLAR_TYPE = "decimal(31,2)"
 MULTIPLIER_TYPE = "decimal(10,0)"
 
@@ -37,7 +38,10 @@ def truncate_to_int(value: Column | str) -> Column:
 
 
 def exact_amount(amount: Column | str, multiplier: Column | str) -> Column:
-    """``amount * multiplier`` as a decimal, rounded to the cent after multiplying."""
+    """``amount * multiplier`` as a decimal, rounded to the cent after multiplying.
+
+    Null for null amounts and for those of 1e16 and more, which no damage reaches.
+    """
     return (_col(amount).try_cast(AMOUNT_TYPE) * _col(multiplier).cast(MULTIPLIER_TYPE)).cast(DOLLAR_TYPE)
 
 

@@ -29,15 +29,18 @@ def grouped_totals(df: DataFrame, by: str | Sequence[str], measures: Sequence[st
 
 
 def rank_measures(totals: DataFrame, by: str, measures: Sequence[str],
-                  units: Mapping[str, float] | None = None, k: int | None = None) -> DataFrame:
+                  units: Mapping[str, float] | None = None, k: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """One row per (measure, group): ``total`` as double and its ``rank``.
 
+    With ``within``, each distinct value of these columns has rankings of its own.
+
     Order: total descending with nulls last, ties by the group label ascending.
     ``units`` divides a measure's total after summing (report units); ``k``
     keeps ranks 1..k per measure, cutting ties at the boundary.
     """
     units = dict(units or {})
     stacked = totals.select(
+        *within,
         by,
         F.explode(
             F.array(
@@ -50,8 +53,8 @@ def rank_measures(totals: DataFrame, by: str, measures: Sequence[str],
                 ]
             )
         ).alias("_m"),
-    ).select(F.col("_m.measure").alias("measure"), by, F.col("_m.total").alias("total"))
-    w = Window.partitionBy("measure").orderBy(F.col("total").desc_nulls_last(), F.col(by).asc())
+    ).select(*within, F.col("_m.measure").alias("measure"), by, F.col("_m.total").alias("total"))
+    w = Window.partitionBy(*within, "measure").orderBy(F.col("total").desc_nulls_last(), F.col(by).asc())
     ranked = stacked.withColumn("rank", F.row_number().over(w).cast("int"))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)

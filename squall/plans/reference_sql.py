@@ -27,10 +27,12 @@ clean AS (
          coalesce(lm.event_type, 'Unmapped') AS event_type,
          {AS_INT.format(c="s.fatalities")} AS fatalities,
          {AS_INT.format(c="s.injuries")} AS injuries,
-         CAST(CAST(s.propdmg AS DECIMAL(26,8)) * CAST(pc.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS prop_dmg,
-         CAST(CAST(s.cropdmg AS DECIMAL(26,8)) * CAST(cc.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS crop_dmg,
+         CAST(CAST(s.propdmg AS DECIMAL(27,11)) * CAST(pc.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS prop_dmg,
+         CAST(CAST(s.cropdmg AS DECIMAL(27,11)) * CAST(cc.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS crop_dmg,
          s.state AS state,
-         s.f_scale AS f_scale
+         s.f_scale AS f_scale,
+         greatest({EVENT_DATE.format(c="s.bgn_date")}, {EVENT_DATE.format(c="s.end_date")}) AS last_date,
+         s.loaded_at AS loaded_at
   FROM storm_events s
   LEFT JOIN lm ON s.evtype = lm.evtype
   JOIN pc ON s.propdmgexp = pc.code
@@ -263,12 +265,12 @@ FROM storm_events s JOIN (SELECT DISTINCT code, multiplier FROM magnitude_codes
   ON s.cropdmgexp = c.code
 """
 DECODE_PROPERTY_DAMAGE_SQL = """
-SELECT s.refnum, CAST(CAST(CAST(s.propdmg AS DECIMAL(26,8)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS DOUBLE) AS prop_dmg
+SELECT s.refnum, CAST(CAST(CAST(s.propdmg AS DECIMAL(27,11)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS DOUBLE) AS prop_dmg
 FROM storm_events s JOIN (SELECT DISTINCT code, multiplier FROM magnitude_codes WHERE damage = 'property') c
   ON s.propdmgexp = c.code
 """
 DECODE_CROP_DAMAGE_SQL = """
-SELECT s.refnum, CAST(CAST(CAST(s.cropdmg AS DECIMAL(26,8)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS DOUBLE) AS crop_dmg
+SELECT s.refnum, CAST(CAST(CAST(s.cropdmg AS DECIMAL(27,11)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS DOUBLE) AS crop_dmg
 FROM storm_events s JOIN (SELECT DISTINCT code, multiplier FROM magnitude_codes WHERE damage = 'crop') c
   ON s.cropdmgexp = c.code
 """
@@ -280,7 +282,7 @@ WITH g AS (
   SELECT 'crop', cropdmgexp, cropdmg FROM storm_events
 )
 SELECT g.damage, g.code, count(*) AS n_rows,
-       CAST(sum(CAST(CAST(g.amount AS DECIMAL(26,8)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2))) AS DOUBLE) AS dollars
+       CAST(sum(CAST(CAST(g.amount AS DECIMAL(27,11)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2))) AS DOUBLE) AS dollars
 FROM g LEFT JOIN (SELECT DISTINCT damage, code, multiplier FROM magnitude_codes) c
   ON g.damage = c.damage AND g.code = c.code
 GROUP BY 1, 2
@@ -521,7 +523,7 @@ SELECT refnum, fatalities, {AS_INT.format(c="fatalities")} AS fatalities_int,
 """
 MULTIPLY_COLUMNS_SQL = """
 SELECT s.refnum, s.propdmg AS amount, s.propdmgexp AS code, CAST(c.multiplier AS BIGINT) AS multiplier,
-       CAST(CAST(CAST(s.propdmg AS DECIMAL(26,8)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS DOUBLE) AS dollars
+       CAST(CAST(CAST(s.propdmg AS DECIMAL(27,11)) * CAST(c.multiplier AS DECIMAL(10,0)) AS DECIMAL(31,2)) AS DOUBLE) AS dollars
 FROM storm_events s JOIN (SELECT DISTINCT code, multiplier FROM magnitude_codes WHERE damage = 'property') c
   ON s.propdmgexp = c.code
 """
@@ -532,10 +534,10 @@ FROM totals
 """
 
 
-def statements() -> dict[str, str]:
-    """Job name to statement, for every job that has one."""
+def statements(constants: dict | None = None) -> dict[str, str]:
+    """Job name to statement, for every job of this module (or of the given constants) that has one."""
     out = {}
-    for name, value in globals().items():
+    for name, value in (globals() if constants is None else constants).items():
         if name.endswith("_SQL") and isinstance(value, str) and not name.startswith("_"):
             out[name[: -len("_SQL")].lower()] = value
     return out

@@ -49,9 +49,10 @@ def with_event_date(raw: DataFrame, text: str = "bgn_date", out: str = "event_da
 
 
 def clean_events(raw: DataFrame, label_map: DataFrame, codes: DataFrame,
-                 default_type: str = DEFAULT_TYPE, extra: tuple[str, ...] = ()) -> DataFrame:
+                 default_type: str = DEFAULT_TYPE, extra: tuple[str, ...] = (), on_unknown: str = "drop") -> DataFrame:
     """The six clean columns for every raw row with listed codes, all years.
 
+    With ``on_unknown='null'``, rows with other codes stay too, with null dollars.
     ``raw`` may already carry ``event_date`` (a staged table); otherwise the
     date is parsed here.  ``extra`` raw columns (for example ``state``) are
     carried along for analyses that need them.
@@ -69,8 +70,8 @@ def clean_events(raw: DataFrame, label_map: DataFrame, codes: DataFrame,
         *extra,
     )
     typed = normalize_labels(base, label_map, "evtype", "event_type", default_type)
-    decoded = decode_magnitude(typed, codes, "property", "propdmg", "propdmgexp", "prop_dmg")
-    decoded = decode_magnitude(decoded, codes, "crop", "cropdmg", "cropdmgexp", "crop_dmg")
+    decoded = decode_magnitude(typed, codes, "property", "propdmg", "propdmgexp", "prop_dmg", on_unknown)
+    decoded = decode_magnitude(decoded, codes, "crop", "cropdmg", "cropdmgexp", "crop_dmg", on_unknown)
     return decoded.select(
         "date",
         "event_type",

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from squall.operators.lateness import earliest_loads, flag_late
 from squall.operators.quality import repeated_records
-from squall.plans import storm
+from squall.plans import patterns, storm
 from squall.sources.schema import RAW_SCHEMA
 from squall.streaming.batch_log import BatchLog
 
@@ -113,19 +113,19 @@ def run_report_refresh(spark: SparkSession, landing: str, label_map: DataFrame,
 # ------------------------------------------------------------------ per-key state, update mode
 
 
-def _latest_per_key(changes: DataFrame, key: str) -> DataFrame:
+def _latest_per_key(changes: DataFrame, *key: str) -> DataFrame:
     """The newest change of each key, with the batch that made it."""
-    pick = F.max_by(F.struct(*[c for c in changes.columns if c != key]), F.col("_batch"))
-    return changes.groupBy(key).agg(pick.alias("_v")).select(key, "_v.*")
+    pick = F.max_by(F.struct(*[c for c in changes.columns if c not in key]), F.col("_batch"))
+    return changes.groupBy(*key).agg(pick.alias("_v")).select(*key, "_v.*")
 
 
-def _changes_writer(log: BatchLog, key: str):
+def _changes_writer(log: BatchLog, *key: str):
     """Write each batch's changes; a snapshot takes in the newest change of every key before."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changes = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
         earlier = log.read(before=batch_id) if log.is_snapshot(batch_id) else None
-        log.write(changes if earlier is None else _latest_per_key(earlier.unionByName(changes), key), batch_id)
+        log.write(changes if earlier is None else _latest_per_key(earlier.unionByName(changes), *key), batch_id)
 
     return write
 
@@ -168,6 +168,28 @@ def run_repeated_records(spark: SparkSession, landing: str, checkpoint: str, out
     return _latest_per_key(changes, "refnum").drop("_batch")
 
 
+OUTBREAK_DAY_SCHEMA = ("state string, event_type string, date date, last_date date, n_events bigint, fatalities bigint, injuries bigint, "
+                       "damage decimal(38,2)")
+
+
+def run_outbreaks(spark: SparkSession, landing: str, label_map: DataFrame, codes: DataFrame,
+                  checkpoint: str, output: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The outbreaks per state and event type, as all records so far give them.
+
+    No record is too late: the state has one row per state, event type and first day, whose number the calendar
+    bounds, and each batch logs those that it changed.  Outbreaks are joined from these days when the result is read, so one that
+    a late record lengthens, or links to another, leaves no older version behind.
+    """
+    raw = raw_stream(spark, landing, max_files_per_trigger)
+    days = patterns.outbreak_days(patterns.recent_spans(raw, label_map, codes))
+    key = [*patterns.OUTBREAK, "date"]
+    log = BatchLog(spark, f"{output}/changes", SNAPSHOT_EVERY)
+    _run(days.writeStream.outputMode("update").foreachBatch(_changes_writer(log, *key)), checkpoint)
+    changes = log.read()
+    known = spark.createDataFrame([], OUTBREAK_DAY_SCHEMA) if changes is None else _latest_per_key(changes, *key).drop("_batch")
+    return patterns.outbreaks(known)
+
+
 # ------------------------------------------------------------------ arrival lateness
 
 
@@ -239,6 +261,7 @@ __all__ = [
     "run_report_refresh",
     "run_first_seen_labels",
     "run_repeated_records",
+    "run_outbreaks",
     "run_late_events",
     "run_daily_type_counts",
 ]

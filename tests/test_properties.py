@@ -1,11 +1,12 @@
 """Laws that hold for any input: row counts, totals that add up, partitioning invariance."""
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
+from squall.operators.magnitudes import decode_magnitude
 from squall.plans import storm
 from tests.fixtures import CROP_CODES, PROPERTY_CODES, magnitude_codes, raw8
 
@@ -31,6 +32,16 @@ def test_cleaning_keeps_rows_with_listed_codes(spark, data):
     assert clean.count() == sum(1 for r in data if r[5] in prop and r[7] in crop)
 
 
+@SETTINGS
+@given(st.lists(st.tuples(st.decimals(min_value=0, max_value=9999, places=11), st.sampled_from(PROPERTY_CODES)), max_size=30))
+def test_dollars_are_exact_to_the_cent(spark, data):
+    data = data + [(Decimal("1.123456789"), ("B", 1_000_000_000)), (Decimal("0.00000000001"), ("B", 1_000_000_000))]
+    raw = spark.createDataFrame([(i, float(a), code) for i, (a, (code, _)) in enumerate(data)], "i int, propdmg double, propdmgexp string")
+    got = decode_magnitude(raw, magnitude_codes(spark), "property", "propdmg", "propdmgexp", "dollars").collect()
+    assert {r["i"]: r["dollars"] for r in got} == {
+        i: (Decimal(repr(float(a))) * times).quantize(Decimal("0.01"), ROUND_HALF_UP) for i, (a, (_, times)) in enumerate(data)}
+
+
 @SETTINGS
 @given(rows, st.integers(min_value=1, max_value=7))
 def test_totals_add_up_and_ignore_partitioning(spark, data, parts):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from squall.operators import quality as Q
-from squall.plans import jobs, storm
+from squall.plans import jobs, patterns, storm
 from squall.sources.tables import load_storm_tables
 from squall.streaming import jobs as S
 from tests.compare import rows_of
@@ -84,6 +84,27 @@ def test_first_seen_and_repeated(spark, tables, monkeypatch, snapshot_every):
     _same(rep.select("refnum", "source_file", "n_copies"), Q.repeated_records(ev).select("refnum", "source_file", "n_copies"))
 
 
+@pytest.mark.parametrize("per_trigger,snapshot_every", [(1, 2), (4, 20)])
+def test_outbreaks_equal_those_of_all_records(spark, tables, data_root, monkeypatch, per_trigger, snapshot_every):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", snapshot_every)
+    run = lambda src, ck, out, n: S.run_outbreaks(spark, src, tables.label_map, tables.magnitude_codes, ck, out, n)
+    _same(_phased(spark, tables, run, per_trigger)[0], patterns.severe_outbreaks(spark, f"{data_root}/odd"))
+
+
+def test_a_late_record_joins_two_outbreaks(spark, tables):
+    # Three made-up hail reports; the last one, loaded years later, closes the gap between the others.
+    root = _root(spark)
+    days = [("5/1/2000 0:00:00", 2000), ("5/3/2000 0:00:00", 2000), ("5/2/2000 0:00:00", 2004)]
+    found = []
+    for i, (day, year) in enumerate(days):
+        row = tables.events.where("propdmgexp = 'K' and cropdmgexp = ''").limit(1).withColumns({
+            "bgn_date": F.lit(day), "end_date": F.lit(""), "evtype": F.lit("HAIL"), "loaded_at": F.lit(f"{year}-06-0{i + 1}").cast("timestamp")})
+        _deliver(spark, row, f"{root}/landing/phase-{i}", 1, 1_600_000_000_000 + 10_000 * i)
+        result = S.run_outbreaks(spark, f"{root}/landing/phase-*", tables.label_map, tables.magnitude_codes, f"{root}/ck", f"{root}/out", 1)
+        found.append(sorted((r["first_date"].day, r["last_date"].day, r["n_events"]) for r in result.collect()))
+    assert found == [[(1, 1, 1)], [(1, 1, 1), (3, 3, 1)], [(1, 3, 3)]]
+
+
 def _late_brute(rows):
     """Lateness by the definition, in plain Python over (loaded_at, event_date) pairs."""
     by_load = {}
