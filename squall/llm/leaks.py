@@ -5,7 +5,7 @@ the item's m - q + 1 character q-grams, and all of these lie within e + 1
 neighbouring diagonals (place in the document minus place in the item).  Shared q-grams are
 counted in overlapping bands of diagonals; only bands that reach the bound
 are aligned.  Letters, digits and all characters beyond ASCII count; case, spaces and
-punctuation don't.
+punctuation don't.  Items shorter than a q-gram have to stand there exactly, as whole words.
 """
 
 from __future__ import annotations
@@ -94,11 +94,20 @@ def edit_budget(length: int, q: int = Q, share: float = EDIT_SHARE) -> int:
     return max(0, min(int(share * length), (length - q) // q))
 
 
+def _word_starts(where: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether a word begins at each letter, and one more that is true: after the last one."""
+    starts = np.ones(len(where) + 1, bool)
+    # Letters of one source character, such as the two of a sharp s in capitals, share its place.
+    starts[1:-1] = where[1:] > ends[:-1]
+    starts[bounds] = True
+    return starts
+
+
 class Items:
     """The q-grams of a block of benchmark items, ready for look-up."""
 
     def __init__(self, ids: list, texts: pa.Array, q: int = Q, share: float = EDIT_SHARE):
-        letters, _, _, bounds, _ = _letters(texts)
+        letters, where, ends, bounds, _ = _letters(texts)
         self.ids, self.letters = ids, [letters[a:b] for a, b in zip(bounds, bounds[1:])]
         size = np.diff(bounds)
         edits = np.array([edit_budget(n, q, share) for n in size], np.int64)
@@ -112,10 +121,28 @@ class Items:
         self.grams, self.item, self.place = grams[inside][order], item[inside][order], place[inside][order]
         self.seen = np.zeros(int(BITS) + 1, bool)
         self.seen[self.grams & BITS] = True
+        starts = _word_starts(where, ends, bounds)
+        self.short = [(i, starts[a : b + 1]) for i, (a, b) in enumerate(zip(bounds, bounds[1:])) if 0 < b - a < q]
+
+    def find_short(self, letters: np.ndarray, where: np.ndarray, ends: np.ndarray, bounds: np.ndarray, offsets: np.ndarray,
+                   ) -> Iterator[tuple[int, int, int, int, int]]:
+        """The places of items shorter than a q-gram: the same letters in the same words."""
+        starts = _word_starts(where, ends, bounds) if self.short else None
+        grams = {size: gram_hashes(letters, size) for size in {len(self.letters[i]) for i, _ in self.short}}
+        for item, words in self.short:
+            size = len(self.letters[item])
+            at = np.flatnonzero(grams[size] == gram_hashes(self.letters[item], size)[0])
+            for nth, begins in enumerate(words):
+                at = at[starts[at + nth] == begins]
+            row = np.searchsorted(bounds, at, "right") - 1
+            inside = at + size <= bounds[row + 1]
+            for r, a in zip(row[inside].tolist(), at[inside].tolist()):
+                yield r, item, 0, int(where[a] - offsets[r]), int(ends[a + size - 1] - offsets[r])
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item, distance, and first and end byte of each copy, once each."""
         letters, where, ends, bounds, offsets = _letters(texts)
+        yield from self.find_short(letters, where, ends, bounds, offsets)
         grams = gram_hashes(letters, self.q)
         at = np.flatnonzero(self.seen[grams & BITS])
         low = np.searchsorted(self.grams, grams[at], "left")
@@ -185,6 +212,8 @@ def _banded(item: np.ndarray, region: np.ndarray, edits: int, starts: int) -> tu
         step = np.where((end >= 0) & (end <= len(region)), step, far)
         cost = np.minimum.accumulate(step - shift) + shift
         cost = np.where((end >= 0) & (end <= len(region)), cost, far)
+        if i % 16 == 15 and cost.min() > edits:
+            return None  # costs never fall again
     best = int(np.argmin(cost))
     return (int(cost[best]), len(item) + int(shift[best])) if cost[best] <= edits else None
 
@@ -205,8 +234,8 @@ def _finder(items: Items) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """A row for each copy of a benchmark item (item_id, text) in a document: id, item, edits and place in bytes.
 
-    Null and empty texts hold nothing.  Items with fewer than ``Q`` characters
-    that count can't be told from chance and match nothing.  The benchmark is
+    Null and empty texts hold nothing.  Items with fewer than ``Q`` characters that count match
+    the same whole words only; items without any match nothing.  The benchmark is
     compared in blocks of bounded size, so that no task holds all of a large one.
     """
     blocks = -(-(benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // BLOCK_BYTES)

@@ -3,9 +3,9 @@
 Every string of ``length`` bytes belongs to the anchor in it: its n-gram with the
 smallest hash.  Equal strings have equal anchors, so anchors deal the suffixes
 out to tasks.  A first round finds the anchors that more than one document has.
-In a second one, each task puts its share of the suffixes in order; a previous
-or next smaller document among those that agree on ``length`` bytes means a
-longest previous factor of at least that length, and the string goes.
+In a second one, each task puts its share of the suffixes in order.  The nearest
+suffixes of smaller documents before and after each one give its longest previous factor;
+where that reaches ``length`` bytes, the string goes.
 
 Documents are packed into slices of a few megabytes that travel as one row.
 """
@@ -243,26 +243,44 @@ def _suffixes_of_slices(length: int, tasks: int):
     return run
 
 
-def has_previous_factor(suffixes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Whether an earlier owner has the same string, for strings in the rows of ``suffixes``.
+def previous_factors(suffixes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """For strings in the rows of ``suffixes``: how many first bytes each shares with a string of a smaller owner, at most.
 
-    In suffix order the strings that agree are neighbours.  One has a previous
-    factor of full length if, among these, a smaller owner stands before it or after it.
+    In suffix order, the longest such string is the nearest one with a smaller owner, before or after;
+    what lies between shares at least as much with both.
     """
     width = suffixes.shape[1]
-    texts = np.ascontiguousarray(suffixes).view(f"S{width}").ravel()
-    order = np.argsort(texts, kind="stable")
-    texts = texts[order]
-    run = np.concatenate([[0], np.cumsum(texts[1:] != texts[:-1])])
-    rank = np.unique(owner, return_inverse=True)[1][order]
-    wide = len(rank) + 1
-    before = np.minimum.accumulate(rank - run * wide) + run * wide
-    after = np.minimum.accumulate((rank + run * wide)[::-1])[::-1] - run * wide
-    out = np.empty(len(rank), bool)
-    out[order] = np.minimum(before, after) < rank
+    order = np.argsort(np.ascontiguousarray(suffixes).view(f"S{width}").ravel(), kind="stable")
+    if not len(order):
+        return np.zeros(0, np.int64)
+    texts, owner = suffixes[order], owner[order]
+    differ = texts[1:] != texts[:-1]
+    common = np.where(differ.any(1), differ.argmax(1), width)
+    out = np.empty(len(order), np.int64)
+    out[order] = np.maximum(_shared_before(owner, common), _shared_before(owner[::-1], common[::-1])[::-1])
     return out
 
 
+def _shared_before(owner: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """What each string shares with the nearest one before it that has a smaller owner; 0 without one.
+
+    ``common`` is what neighbours share.  Each string first looks at its neighbour.  If that one's owner isn't smaller, it goes on to where the neighbour
+    has got to, which all strings do at once, so the steps double.
+    """
+    at = np.arange(-1, len(owner) - 1)
+    shared = np.concatenate([[0], common])
+    going = np.flatnonzero(at >= 0)
+    going = going[owner[at[going]] >= owner[going]]
+    while len(going):
+        via = at[going]
+        shared[going] = np.minimum(shared[going], shared[via])
+        at[going] = at[via]
+        # Nothing shared, or no string left before: the answer is 0.
+        going = going[(at[going] >= 0) & (shared[going] > 0)]
+        going = going[owner[at[going]] >= owner[going]]
+    return np.where(at >= 0, shared, 0)
+
+
 def _gone(length: int):
     def run(key: tuple, group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
@@ -275,7 +293,7 @@ def _gone(length: int):
             strings = size - length + 1
             place = _ranges(np.cumsum(size) - size, strings)
             owner = np.repeat(np.concatenate([unpack(r["ids"], np.int64) for r in rows]), strings)
-            found = has_previous_factor(np.lib.stride_tricks.sliding_window_view(text, length)[place], owner)
+            found = previous_factors(np.lib.stride_tricks.sliding_window_view(text, length)[place], owner) == length
             start = _ranges(np.concatenate([unpack(r["starts"], np.int64) for r in rows]), strings)
             upto = np.cumsum([0, *[int((s - length + 1).sum()) for s in sizes]])
             for row, a, b in zip(rows, upto, upto[1:]):

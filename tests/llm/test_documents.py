@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from squall.llm import linking, overlap, repeats
@@ -93,6 +94,19 @@ def test_repeats_match_brute_force(spark, monkeypatch, common):
     assert sorted(got, key=str) == sorted(_stripped(rows), key=str)
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefgh\0"])
+def test_previous_factors_match_brute_force(letters):
+    draw = random.Random(len(letters))
+    for width in (1, 3, 12):
+        for count in (0, 1, 2, 90):
+            strings = [[ord(draw.choice(letters)) for _ in range(width)] for _ in range(count)]
+            owner = [draw.randrange(12) for _ in strings]
+            shared = lambda a, b: next((i for i in range(width) if a[i] != b[i]), width)
+            want = [max((shared(a, b) for b, other in zip(strings, owner) if other < mine), default=0) for a, mine in zip(strings, owner)]
+            got = repeats.previous_factors(np.array(strings, np.uint8).reshape(count, width), np.array(owner, np.int64))
+            assert got.tolist() == want
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert overlap.components(docs).count() == 0
