@@ -49,7 +49,9 @@ def resampled_totals(values: DataFrame, by: str, measures: Sequence[str], resamp
 
     numbers = ["drawn", *measures, *(f"nulls_{m}" for m in measures)]
     names = [by, "resample", *numbers]
-    seeded = values.select(by, *measures, "n", F.xxhash64(by, *measures).alias("seed"))
+    # Drawing is heavy for a few bytes of input, so the rows are dealt to all cores, not by their size.
+    cores = values.sparkSession.sparkContext.defaultParallelism
+    seeded = values.select(by, *measures, "n", F.xxhash64(by, *measures).alias("seed")).repartition(cores)
     parts = seeded.mapInArrow(draw, f"`{by}` string, resample long, " + ", ".join(f"`{c}` long" for c in numbers))
     sums = parts.groupBy("resample", by).agg(*[F.sum(c).alias(c) for c in numbers]).where("drawn > 0")
     return sums.select("resample", by, *[F.when(F.col(f"nulls_{m}") == 0, F.col(m)).alias(m) for m in measures])

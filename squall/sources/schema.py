@@ -33,3 +33,11 @@ ANALYSIS_POSITIONS = {
     28: ("cropdmg", _D),
     29: ("cropdmgexp", _S),
 }
+
+# Columns of the lookup tables.
+LOOKUP_SCHEMAS = {
+    "label_map": "evtype string, event_type string",
+    "event_types": "type_key int, event_type string",
+    "rank_codes": "rank int, type_key int",
+    "magnitude_codes": "damage string, code string, level_position int, multiplier bigint",
+}
