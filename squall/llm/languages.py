@@ -29,7 +29,7 @@ GRAMS = (2, 3, 4)
 CHAIN = 40
 ROUNDS = 30
 BATCH_BYTES = 6 << 20
-STRETCH = 20
+STRETCH = 10
 
 
 @dataclass
