@@ -6,14 +6,14 @@ Like the jobs in :mod:`squall.plans.jobs`, each takes a session and the folder o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squall.functions.dates import parse_mdy_date, utc_date
 from squall.operators import labels as L
 from squall.operators.history import totals_as_of
 from squall.operators.quality import with_code_flags
-from squall.operators.ranking import rank_measures
+from squall.operators.ranking import grouped_totals, rank_measures
 from squall.operators.resampling import RESAMPLES, distinct_values, resampled_totals
 from squall.operators.spans import join_touching, last_day, per_first_day, running_per_day
 from squall.operators.stored_sketches import running_distinct, sketch_new_months
@@ -100,6 +100,60 @@ def ranking_stability(spark: SparkSession, base: str, k: int = storm.TOP_K) -> D
         "measure", "event_type", "rank", F.coalesce("top_chance", F.lit(0.0)).alias("top_chance"))
 
 
+def _ranks(totals: DataFrame, measures: list[str], units: dict[str, float]) -> DataFrame:
+    """Per event type, each measure's ``total_`` and ``rank_``."""
+    ranked = rank_measures(totals, "event_type", measures, units)
+    of = lambda c, m: F.max(F.when(F.col("measure") == m, F.col(c))).alias(f"{c}_{m}")
+    return ranked.groupBy("event_type").agg(*[of(c, m) for m in measures for c in ("total", "rank")])
+
+
+def top_casualties(spark: SparkSession, base: str, k: int = storm.TOP_K) -> DataFrame:
+    """The event types with the most casualties since 1993, beside their ranks by fatalities and by injuries alone."""
+    t = load_storm_tables(spark, base)
+    totals = storm.impact_totals(storm.recent_events(storm.clean_events(t.events, t.label_map, t.magnitude_codes)))
+    both = totals.withColumn("casualties", F.col("fatalities") + F.col("injuries"))
+    return _ranks(both, ["casualties", "fatalities", "injuries"], {"casualties": 1_000.0}).where(F.col("rank_casualties") <= k).select(
+        F.col("rank_casualties").alias("rank"), "event_type", F.col("total_casualties"),
+        F.col("rank_fatalities").alias("fatalities_rank"), F.col("rank_injuries").alias("injuries_rank"))
+
+
+def measured_cutoff_rankings(spark: SparkSession, base: str, threshold: int = storm.COVERAGE_THRESHOLD, k: int = storm.TOP_K) -> DataFrame:
+    """The four rankings over the years from the first one that records more than ``threshold`` event types.
+
+    One pass sums the rows per year and type; both the first year and the totals come from these sums.
+    """
+    t = load_storm_tables(spark, base)
+    clean = storm.clean_events(t.events, t.label_map, t.magnitude_codes).withColumn("year", F.year("date")).where("year is not null")
+    sums = clean.groupBy("year", "event_type").agg(F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in storm.MEASURES],
+                                                   *[F.count(m).alias(f"known_{m}") for m in storm.MEASURES])
+    covered = F.when(F.count(F.lit(1)).over(Window.partitionBy("year")) > threshold, F.col("year"))
+    since = sums.withColumn("covered", covered).withColumn("first_year", F.min("covered").over(Window.partitionBy())).where("year >= first_year")
+    totals = since.groupBy("first_year", "event_type").agg(
+        *[F.when(F.sum(f"known_{m}") == F.sum("n"), F.sum(m)).alias(m) for m in storm.MEASURES])
+    return rank_measures(totals, "event_type", storm.MEASURES, storm.UNITS, k, within=["first_year"]).select(
+        "first_year", "measure", "rank", "event_type", "total")
+
+
+def digit_code_sensitivity(spark: SparkSession, base: str, k: int = storm.TOP_K) -> DataFrame:
+    """The damage rankings under two readings of digit codes: times ten, and as the ones digit after that.
+
+    The types in the top seven under either reading are returned with both ranks and totals.
+    """
+    t = load_storm_tables(spark, base)
+    codes = {"prop_dmg": "propdmgexp", "crop_dmg": "cropdmgexp"}
+    raw = t.events.withColumns({f"{m}_code": F.col(c) for m, c in codes.items()})
+    recent = storm.recent_events(storm.clean_events(raw, t.label_map, t.magnitude_codes, extra=tuple(f"{m}_code" for m in codes)))
+    digit = lambda m: F.when(F.col(f"{m}_code").rlike(r"^[0-9]\z"), F.col(f"{m}_code").try_cast("int")).otherwise(0)
+    both = recent.withColumns({f"{m}_digit": F.col(m) + digit(m) for m in codes})
+    measures = [f"{m}{reading}" for m in codes for reading in ("", "_digit")]
+    ranks = _ranks(grouped_totals(both, "event_type", measures), measures, {m: 1e9 for m in measures})
+    each = F.explode(F.array(*[F.struct(
+        F.lit(m).alias("measure"), F.col(f"rank_{m}").alias("rank"), F.col(f"rank_{m}_digit").alias("digit_rank"),
+        F.col(f"total_{m}").alias("total"), F.col(f"total_{m}_digit").alias("digit_total")) for m in codes]))
+    return ranks.select("event_type", each.alias("m")).where((F.col("m.rank") <= k) | (F.col("m.digit_rank") <= k)).select(
+        "m.measure", "event_type", "m.rank", "m.digit_rank", "m.total", "m.digit_total")
+
+
 def damage_cube(spark: SparkSession, base: str) -> DataFrame:
     """Property and crop damage by state, year and event type, with all subtotals.
 

@@ -51,6 +51,45 @@ SELECT as_of_year, measure, rank, event_type, total FROM (
 WHERE rank <= 7
 """
 
+TOP_CASUALTIES_SQL = CLEAN_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY fatalities + injuries DESC NULLS LAST, event_type) AS INTEGER) AS rank, event_type,
+       CAST(fatalities + injuries AS DOUBLE) / 1000.0 AS total_casualties,
+       CAST(row_number() OVER (ORDER BY fatalities DESC NULLS LAST, event_type) AS INTEGER) AS fatalities_rank,
+       CAST(row_number() OVER (ORDER BY injuries DESC NULLS LAST, event_type) AS INTEGER) AS injuries_rank
+FROM totals QUALIFY rank <= 7
+"""
+
+MEASURED_CUTOFF_RANKINGS_SQL = CLEAN_CTE + """,
+first AS (SELECT min(year) AS first_year FROM types_per_year WHERE n_types > 3),
+kept AS (SELECT * FROM clean, first WHERE year(date) >= first_year),
+sums AS (
+  SELECT first_year, event_type, unnest(['fatalities', 'injuries', 'prop_dmg', 'crop_dmg']) AS measure, unnest([
+    CASE WHEN count(fatalities) = count(*) THEN CAST(sum(fatalities) AS DOUBLE) / 1000.0 END,
+    CASE WHEN count(injuries) = count(*) THEN CAST(sum(injuries) AS DOUBLE) / 1000.0 END,
+    CASE WHEN count(prop_dmg) = count(*) THEN CAST(sum(prop_dmg) AS DOUBLE) / 1000000000.0 END,
+    CASE WHEN count(crop_dmg) = count(*) THEN CAST(sum(crop_dmg) AS DOUBLE) / 1000000000.0 END]) AS total
+  FROM kept GROUP BY first_year, event_type
+)
+SELECT first_year, measure, CAST(row_number() OVER (PARTITION BY measure ORDER BY total DESC NULLS LAST, event_type) AS INTEGER) AS rank,
+       event_type, total
+FROM sums QUALIFY rank <= 7
+"""
+
+_DIGIT_TOTALS = """
+  SELECT '{m}' AS measure, event_type, CASE WHEN count({m}) = count(*) THEN CAST(sum({m}) AS DOUBLE) / 1000000000.0 END AS total,
+         CASE WHEN count({m}) = count(*) THEN CAST(sum({m} + CASE WHEN regexp_full_match({c}, '[0-9]') THEN CAST({c} AS INTEGER) ELSE 0 END)
+              AS DOUBLE) / 1000000000.0 END AS digit_total
+  FROM recent GROUP BY event_type
+"""
+
+DIGIT_CODE_SENSITIVITY_SQL = CLEAN_CTE + f""",
+sums AS ({_DIGIT_TOTALS.format(m="prop_dmg", c="prop_code")} UNION ALL {_DIGIT_TOTALS.format(m="crop_dmg", c="crop_code")})
+SELECT measure, event_type, CAST(row_number() OVER (PARTITION BY measure ORDER BY total DESC NULLS LAST, event_type) AS INTEGER) AS rank,
+       CAST(row_number() OVER (PARTITION BY measure ORDER BY digit_total DESC NULLS LAST, event_type) AS INTEGER) AS digit_rank,
+       total, digit_total
+FROM sums QUALIFY rank <= 7 OR digit_rank <= 7
+"""
+
 DAMAGE_CUBE_SQL = CLEAN_CTE + """
 SELECT state, CAST(year(date) AS INTEGER) AS year, event_type, count(*) AS n_events,
        CAST(coalesce(sum(prop_dmg), 0) AS DOUBLE) AS prop_dmg, CAST(coalesce(sum(crop_dmg), 0) AS DOUBLE) AS crop_dmg

@@ -32,7 +32,9 @@ clean AS (
          s.state AS state,
          s.f_scale AS f_scale,
          greatest({EVENT_DATE.format(c="s.bgn_date")}, {EVENT_DATE.format(c="s.end_date")}) AS last_date,
-         s.loaded_at AS loaded_at
+         s.loaded_at AS loaded_at,
+         s.propdmgexp AS prop_code,
+         s.cropdmgexp AS crop_code
   FROM storm_events s
   LEFT JOIN lm ON s.evtype = lm.evtype
   JOIN pc ON s.propdmgexp = pc.code

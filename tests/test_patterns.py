@@ -19,7 +19,8 @@ from tests.compare import assert_same, duck, rows_of
 
 TABLES = ["storm_events", "label_map", "event_types", "rank_codes", "magnitude_codes"]
 JOBS = [patterns.severe_outbreaks, patterns.active_events_per_day, patterns.compound_hazards, patterns.ranking_history,
-        patterns.ranking_stability, patterns.damage_cube, patterns.tornado_track_cells, patterns.label_sketches_by_load]
+        patterns.ranking_stability, patterns.damage_cube, patterns.tornado_track_cells, patterns.label_sketches_by_load,
+        patterns.top_casualties, patterns.measured_cutoff_rankings, patterns.digit_code_sensitivity]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
