@@ -26,11 +26,13 @@ def integer_vectors(vectors: DataFrame, scale: int = 256, id_col: str = "vec_id"
     """(vec_id, weights): each component x as floor(scale * x).
 
     Rows whose vector is null or holds a null, infinite or undefined component are left out.
+    A scaled component of more than 26 bits is an error, as scores could then leave the range of a long.
     """
     whole = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col(vector_col).isNotNull() & whole).select(
-        F.col(id_col).cast("long").alias("vec_id"),
-        F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)).alias("weights"))
+    fits = F.forall(vector_col, lambda x: F.abs(x.cast("double") * scale) < float(1 << 26))
+    too_large = F.raise_error(F.lit(f"a component times {scale} needs more than 26 bits")).cast("array<bigint>")
+    weights = F.when(fits, F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))).otherwise(too_large)
+    return vectors.where(F.col(vector_col).isNotNull() & whole).select(F.col(id_col).cast("long").alias("vec_id"), weights.alias("weights"))
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
