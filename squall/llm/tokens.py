@@ -20,13 +20,14 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 from squall.llm.rolling import pieces
 from squall.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
+PRIVATE = 0x100000
 BATCH_BYTES = 6 << 20
 UNITS_AT_ONCE = 1 << 14
 THREADS = 2
@@ -94,37 +95,54 @@ class Model:
 
 def merges(model: Model) -> list[tuple[str, str]]:
     """Pairs of pieces in the order in which they merge: by the score of what they make, best first."""
-    known = {p for p, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED)}
+    known = {p for p, _, kind in model.pieces if kind == NORMAL}
     made = sorted((-score, nth, p) for nth, (p, score, kind) in enumerate(model.pieces) if kind == NORMAL and len(p) > 1)
     return [(p[:i], p[i:]) for _, _, p in made for i in range(1, len(p)) if p[:i] in known and p[i:] in known]
 
 
+def scores(model: Model) -> list[tuple[str, float]]:
+    """The pieces of a unigram model as its search for the best path should see them.
+
+    Symbols that the user defined cost next to nothing, so that they win over
+    ordinary pieces.  Control pieces never stand for text: a space keeps them from
+    matching, since texts have none left once spaces are escaped.
+    """
+    best = max([0.0, *(s for _, s, kind in model.pieces if kind == NORMAL)])
+    hidden = " " if model.escape_whitespaces else ""
+    return [(p, len(p.encode()) * best - 0.1) if kind == USER_DEFINED else
+            (hidden + p, s) if kind in (UNKNOWN, CONTROL, UNUSED) else (p, s) for p, s, kind in model.pieces]
+
+
 def build(model: Model) -> Tokenizer:
     """The tokenizer that a model file describes."""
     unknown = next((i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN), None)
+    # In BPE, symbols that the user defined never merge or split: a private character stands for each, the longest first.
+    symbols = sorted((p for p, _, kind in model.pieces if kind == USER_DEFINED and model.kind == BPE), key=len, reverse=True)
+    marks = {p: chr(PRIVATE + i) for i, p in enumerate(symbols)}
     if model.kind == UNIGRAM:
-        backend = models.Unigram([(p, s) for p, s, _ in model.pieces], unk_id=unknown, byte_fallback=model.byte_fallback)
+        backend = models.Unigram(scores(model), unk_id=unknown, byte_fallback=model.byte_fallback)
     elif model.kind == BPE:
-        backend = models.BPE({p: i for i, (p, _, _) in enumerate(model.pieces)}, merges(model), fuse_unk=True,
+        backend = models.BPE({marks.get(p, p): i for i, (p, _, _) in enumerate(model.pieces)}, merges(model), fuse_unk=True,
                              unk_token=None if unknown is None else model.pieces[unknown][0], byte_fallback=model.byte_fallback)
     else:
         raise ValueError(f"model type {model.kind} is neither unigram nor BPE")
     tokenizer = Tokenizer(backend)
     steps = [normalizers.Precompiled(model.charsmap)] if model.charsmap else []
     if model.remove_extra_whitespaces:
-        steps += [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")]
+        steps += [normalizers.Replace(Regex(r"\A +| +\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     if model.add_dummy_prefix:
         steps.append(normalizers.Prepend(SPACE if model.escape_whitespaces else " "))
     if model.escape_whitespaces:
         steps.append(normalizers.Replace(" ", SPACE))
+    steps += [normalizers.Replace(p, mark) for p, mark in marks.items()]
     tokenizer.normalizer = normalizers.Sequence(steps)
     ordinary = [p for p, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED)]
     if model.escape_whitespaces and not any(SPACE in p.lstrip(SPACE) for p in ordinary):
         # No piece goes on past a word's end, so words can be encoded one by one and remembered.
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), "isolated")
-    tokenizer.add_tokens([AddedToken(p, normalized=True) for p, _, kind in model.pieces if kind == USER_DEFINED])
     tail = [decoders.Strip(" ", 1, 0)] if model.add_dummy_prefix else []
-    tokenizer.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *tail])
+    tokenizer.decoder = decoders.Sequence([*(decoders.Replace(mark, p) for p, mark in marks.items()), decoders.Replace(SPACE, " "),
+                                           decoders.ByteFallback(), decoders.Fuse(), *tail])
     return tokenizer
 
 
@@ -135,7 +153,8 @@ def _backends(data: bytes) -> tuple[Tokenizer, SentencePieceProcessor, bool]:
     os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
     model = Model.parse(data)
     tokenizer = build(model)
-    apart = tokenizer.pre_tokenizer is not None and model.add_dummy_prefix and not model.charsmap
+    # Unigram scores add up over a whole text, where rounding can decide between equal paths, so words alone don't tell.
+    apart = model.kind == BPE and tokenizer.pre_tokenizer is not None and model.add_dummy_prefix and not model.charsmap
     return tokenizer, SentencePieceProcessor(model_proto=data), apart and not any(k == USER_DEFINED for _, _, k in model.pieces)
 
 
@@ -144,7 +163,8 @@ def encode(texts: pa.Array, data: bytes) -> tuple[pa.ListArray, pa.Array, pa.Arr
 
     Where words can be encoded apart, every distinct word of the batch is
     encoded, decoded and compared once.  Texts with runs of spaces or spaces at
-    their ends are encoded whole.
+    their ends are encoded whole, and so are all texts of unigram models.  There SentencePiece
+    adds up scores in single precision, so that in a long text it may choose another of two equally good paths.
     """
     tokenizer, library, apart = _backends(data)
     pc = pa.compute
