@@ -4,7 +4,7 @@ A copy of an item with at most e edits shares at least m - q + 1 - q * e of
 the item's m - q + 1 character q-grams, and all of these lie within e + 1
 neighbouring diagonals (place in the document minus place in the item).  Shared q-grams are
 counted in overlapping bands of diagonals; only bands that reach the bound
-are aligned.  Letters, digits and all characters beyond ASCII count; case, spaces and
+are aligned, many at a time.  Letters, digits and all characters beyond ASCII count; case, spaces and
 punctuation don't.  Items shorter than a q-gram have to stand there exactly, as whole words.
 """
 
@@ -25,6 +25,8 @@ Q = 8
 EDIT_SHARE = 0.08
 BLOCK_BYTES = 8 << 20
 BITS = np.uint64((1 << 22) - 1)
+# Shared q-grams, and cells of alignments, that are held at once.
+HITS, CELLS = 1 << 20, 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -119,6 +121,9 @@ class Items:
         inside = place + q <= size[item]
         order = np.argsort(grams[inside], kind="stable")
         self.grams, self.item, self.place = grams[inside][order], item[inside][order], place[inside][order]
+        # Postings by q-gram and item, so that those of some items only can be looked up.
+        self.rank = np.cumsum(np.diff(self.grams, prepend=self.grams[:1]) != 0)
+        self.key = self.rank * len(ids) + self.item
         self.seen = np.zeros(int(BITS) + 1, bool)
         self.seen[self.grams & BITS] = True
         starts = _word_starts(where, ends, bounds)
@@ -139,6 +144,60 @@ class Items:
             for r, a in zip(row[inside].tolist(), at[inside].tolist()):
                 yield r, item, 0, int(where[a] - offsets[r]), int(ends[a + size - 1] - offsets[r])
 
+    def _shared(self, at: np.ndarray, row: np.ndarray, low: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Place, row and posting of all shared q-grams, about ``HITS`` at a time; those of one row and item stay together."""
+        upto = np.concatenate([[0], np.cumsum(count)])
+        first = 0
+        while first < len(at):
+            last = int(np.searchsorted(upto, upto[first] + HITS, "right")) - 1
+            last = int(np.searchsorted(row, row[last], "left")) if last < len(at) else last
+            last = last if last > first else int(np.searchsorted(row, row[first], "right"))
+            some = slice(first, last)
+            # A row with more than that is looked up for some of the items at a time.
+            parts = -(-int(upto[last] - upto[first]) // HITS)
+            base = self.rank[low[some]] * len(self.ids)
+            cuts = np.linspace(0, len(self.ids), parts + 1).astype(np.int64)
+            for a, b in zip(cuts, cuts[1:]):
+                begin = np.searchsorted(self.key, base + a)
+                size = np.searchsorted(self.key, base + b) - begin
+                nth = np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
+                yield np.repeat(at[some], size), np.repeat(row[some], size), nth
+            first = last
+
+    def _bands(self, at: np.ndarray, row: np.ndarray, nth: np.ndarray) -> np.ndarray:
+        """Row, item and band of diagonals wherever enough q-grams are shared."""
+        item = self.item[nth]
+        # Few hits are no copy, whatever their diagonals.
+        pair = row * len(self.ids) + item
+        _, back, total = np.unique(pair, return_inverse=True, return_counts=True)
+        enough = total[back] >= self.least[item]
+        at, row, item, nth = at[enough], row[enough], item[enough], nth[enough]
+        band = (at - self.place[nth]) // self.width[item]
+        keys = np.stack([np.tile(row, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
+        keys = keys[:, np.lexsort(keys[::-1])]
+        first = np.flatnonzero(np.concatenate([[keys.shape[1] > 0], (keys[:, 1:] != keys[:, :-1]).any(0)]))
+        votes = np.diff(np.append(first, keys.shape[1]))
+        return keys[:, first[votes >= self.least[keys[1, first]]]]
+
+    def _may_align(self, letters: np.ndarray, bounds: np.ndarray, row: np.ndarray, item: np.ndarray, band: np.ndarray) -> np.ndarray:
+        """Which bands may hold a copy within its budget, in order; ``align`` then looks at these alone.
+
+        All bands advance together by one letter of their items, and leave once their costs are too high.
+        """
+        size = np.array([len(x) for x in self.letters], np.int64)
+        order, kept, first = np.argsort(size[item], kind="stable")[::-1], [np.zeros(0, np.int64)], 0
+        while first < len(order):
+            longest = int(size[item[order[first]]])
+            # The longest item has the most diagonals.
+            edits = int(self.edits[item[order[first]]])
+            shifts = 4 * edits + 3
+            some = order[first : first + max(1, CELLS // (longest + shifts))]
+            first += len(some)
+            begin = np.maximum(bounds[row[some]], band[some] * self.width[item[some]])
+            kept.append(some[_affordable([self.letters[i] for i in item[some]], letters, begin, bounds[row[some] + 1],
+                                         self.edits[item[some]], edits)])
+        return np.sort(np.concatenate(kept))
+
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item, distance, and first and end byte of each copy, once each."""
         letters, where, ends, bounds, offsets = _letters(texts)
@@ -148,25 +207,14 @@ class Items:
         low = np.searchsorted(self.grams, grams[at], "left")
         count = np.searchsorted(self.grams, grams[at], "right") - low
         at, low, count = at[count > 0], low[count > 0], count[count > 0]
-        nth = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        at = np.repeat(at, count)
         row = np.searchsorted(bounds, at, "right") - 1
         inside = at + self.q <= bounds[row + 1]
-        at, row, nth = at[inside], row[inside], nth[inside]
-        item = self.item[nth]
-        # Few hits are no copy, whatever their diagonals.
-        pair = row * len(self.ids) + item
-        _, back, total = np.unique(pair, return_inverse=True, return_counts=True)
-        enough = total[back] >= self.least[item]
-        at, row, item, nth = at[enough], row[enough], item[enough], nth[enough]
-        band = (at - self.place[nth]) // self.width[item]
-        keys = np.stack([np.tile(row, 2), np.tile(item, 2), np.concatenate([band, band - 1])])
-        order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
-        first = np.flatnonzero(np.concatenate([[keys.shape[1] > 0], (keys[:, 1:] != keys[:, :-1]).any(0)]))
-        votes = np.diff(np.append(first, keys.shape[1]))
+        at, row, low, count = at[inside], row[inside], low[inside], count[inside]
+        bands = [self._bands(*part) for part in self._shared(at, row, low, count)]
+        keys = np.concatenate([np.zeros((3, 0), np.int64), *bands], 1)
+        keys = keys[:, self._may_align(letters, bounds, *keys)]
         told = set()
-        for r, i, b in keys[:, first[votes >= self.least[keys[1, first]]]].T.tolist():
+        for r, i, b in keys.T.tolist():
             item_letters, width = self.letters[i], int(self.width[i])
             start = max(int(bounds[r]), b * width)
             region = letters[start : min(int(bounds[r + 1]), (b + 2) * width + len(item_letters) + width)]
@@ -179,6 +227,42 @@ class Items:
                     yield r, i, distance, *span
 
 
+def _affordable(items: list[np.ndarray], letters: np.ndarray, begin: np.ndarray, end: np.ndarray, edits: np.ndarray,
+                most: int) -> np.ndarray:
+    """Places of the items that some part of ``letters`` from ``begin`` on may match with at most ``edits`` edits.
+
+    ``most`` is the largest budget.  A column holds an item's costs by diagonal, less the diagonal's
+    number, which makes skipped letters of the text free.
+    """
+    sizes = np.array([len(x) for x in items])
+    shifts = 4 * most + 3
+    wanted = np.zeros((sizes.max(), len(items)), np.uint8)
+    for nth, item in enumerate(items):
+        wanted[: len(item), nth] = item
+    at = begin + np.arange(-most, len(wanted) + shifts - most)[:, None]
+    region = np.where((at >= begin) & (at < end), letters[np.clip(at, 0, len(letters) - 1)], 0xFF)  # no letter in UTF-8
+    number = np.arange(shifts)[:, None]
+    shift, starts = number - most, 2 * (edits + 1)
+    far = len(wanted) + shifts
+    kind = np.int16 if 3 * far < 1 << 15 else np.int32
+    cost = (np.where(shift < 0, far, np.maximum(0, shift - starts)) - number).astype(kind)
+    number, left, found = number.astype(kind), np.arange(len(items)), []
+    for i in range(len(wanted)):
+        step = cost + (region[i : i + shifts] != wanted[i])
+        np.minimum(step[:-1], cost[1:] + kind(2), out=step[:-1])
+        cost = np.minimum.accumulate(step, 0)
+        ends = sizes[left] == i + 1
+        if i % 8 == 7 or ends.any():
+            open_ = (cost + number).min(0) <= edits[left]
+            found.append(left[open_ & ends])
+            open_ &= ~ends
+            if not open_.all():
+                left, cost, region, wanted = left[open_], cost[:, open_], region[:, open_], wanted[:, open_]
+            if not len(left):
+                break
+    return np.concatenate(found)
+
+
 def align(item: np.ndarray, region: np.ndarray, edits: int, starts: int) -> tuple[int, int, int] | None:
     """Distance, start and end of the best copy of ``item`` in ``region`` with at most ``edits`` edits.
 
