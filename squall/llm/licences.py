@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squall.llm.rolling import joined, pieces, shingle_hashes, word_hashes, word_spans
+from squall.llm.store import written
 from squall.sources.tables import read_table
 
 K = 4
@@ -31,18 +32,33 @@ PHRASES = {
 }
 
 # Notices by which works name their licence, one or more for each label.
+# Where licences share their wording, only the words that tell them apart are listed.
 TEMPLATES = [
+    ("agpl", "GNU Affero General Public License"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsl-1.0", "Boost Software License, Version 1.0"),
     ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    ("cc0-1.0", "CC0 1.0 Universal"),
+    ("cc0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("epl", "under the terms of the Eclipse Public License"),
     ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
     ("gpl", "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("lgpl", "GNU Library General Public License"),
     ("mit", "Released under the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("zlib", "In no event will the authors be held liable for any damages arising from the use of this software"),
 ]
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -96,18 +112,35 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["id", "n_words", "n_base", "first_word", "last_word", "base"])
 
 
-def find_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """Spans that follow a template: id, label, first_place and end_place in words, covered (share of the template's words)."""
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+def _known(templates: DataFrame) -> DataFrame:
+    """The word runs of a table of templates: gram, template, label, at, n_template."""
+    rows = templates.where("label is not null").select(F.xxhash64("label", "text").alias("id"), "label", "text").distinct()
+    grams = rows.mapInArrow(_grams, "id long, place long, gram long")
+    sizes = grams.groupBy("id").agg((F.max("place") + K).alias("n_template"))
+    # Written, so that its size is known and decides how it is joined.
+    return written(grams.join(sizes, "id").join(rows.select("id", "label"), "id").select(
+        "gram", F.col("id").alias("template"), "label", F.col("place").alias("at"), "n_template"), "licence-templates")
+
+
+def _listed(spark: SparkSession) -> DataFrame:
+    """``TEMPLATES`` in the same form."""
     listed = []
-    for nth, (label, text) in enumerate(templates):
+    for nth, (label, text) in enumerate(TEMPLATES):
         hashes = words(pa.array([text]))[0]
         listed += [(int(gram), nth, label, place, len(hashes)) for place, gram in
                    enumerate(shingle_hashes(hashes, K).view(np.int64))]
-    # A few hundred rows: the templates are part of the call.
-    known = F.broadcast(spark.createDataFrame(listed, "gram long, template int, label string, at int, n_template int"))
+    # A few hundred rows, since the templates are part of this module.
+    return F.broadcast(spark.createDataFrame(listed, "gram long, template int, label string, at int, n_template int"))
+
+
+def find_notices(docs: DataFrame, templates: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Spans that follow a template: id, label, first_place and end_place in words, covered (share of the template's words).
+
+    ``templates`` is a table of any size (label, text) with notices or whole
+    licences, ``TEMPLATES`` by default.  Those without a label or with fewer than ``K`` words match nothing.
+    """
+    known = _listed(docs.sparkSession) if templates is None else _known(templates)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     grams = rows.mapInArrow(_grams, f"id {rows.schema['id'].dataType.simpleString()}, place long, gram long")
     votes = grams.join(known, "gram").withColumn("diagonal", F.col("place") - F.col("at"))
     diagonals = votes.groupBy("id", "template", "label", "n_template", "diagonal").agg(
@@ -123,7 +156,7 @@ def find_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
             .select(F.col("id").alias(id_col), "label", "first_place", "end_place", "covered"))
 
 
-def label_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def label_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: DataFrame | None = None) -> DataFrame:
     """Licence labels of every row, from fixed phrases and from notices; see ``find_notices``.
 
     Null and empty texts have no words and no labels.  Rows that share an id share the labels from notices.
@@ -132,7 +165,7 @@ def label_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     base = rows.mapInArrow(_phrases, f"id {rows.schema['id'].dataType.simpleString()}, n_words long, n_base long, "
                                      "first_word long, last_word long, base array<string>")
-    notices = (find_notices(rows, id_col="id").groupBy(F.col("id").alias("found"))
+    notices = (find_notices(rows, templates, "id").groupBy(F.col("id").alias("found"))
                .agg(F.collect_set("label").alias("more"), F.max("covered").alias("covered")))
     labels = F.array_sort(F.array_union("base", F.coalesce("more", F.array().cast("array<string>"))))
     return base.join(notices, base["id"].eqNullSafe(notices["found"]), "left").select(
