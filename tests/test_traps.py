@@ -15,6 +15,7 @@ from squall.operators import magnitudes as M
 from squall.operators import ranking as R
 from squall.plans import storm
 from squall.sources.csv import read_by_position, read_csv_table, write_csv_table
+from squall.sources.records import csv_records
 from squall.sources.staging import stage_once
 from tests.fixtures import magnitude_codes, raw8
 
@@ -125,6 +126,18 @@ def test_csv_round_trip_keeps_text(spark):
     assert [r["x"] for r in back] == [float(i) if i % 2 else None for i in range(len(texts))]
 
 
+def test_records_that_cross_slices_stay_whole(spark):
+    # Made-up records; most cross a slice, and one covers several.
+    texts = [("x\n" * (i % 7 * 9) + 'say "hi",\n"\n') * (i % 3) + str(i) for i in range(60)] + ["a\r\nb"]
+    path = _tmp(spark, "slices")
+    write_csv_table(spark.createDataFrame([(t, "") for t in texts], "txt string, last string").repartition(2), path, "none")
+    for size in (40, 300, 1 << 20):
+        records = csv_records(spark, path, size)
+        assert size > 300 or records.getNumPartitions() > 10
+        quoted = ['"' + t.replace('"', '""') + '",""' for t in texts]
+        assert sorted(records.collect()) == sorted(quoted)
+
+
 def test_read_by_position_ignores_upper_case_headers(spark):
     path = _tmp(spark, "pos")
     df = spark.createDataFrame([("skip, me\nplease", "1/2/2000 0:00:00", "HAIL", 3.0)],
