@@ -30,6 +30,7 @@ CHAIN = 40
 ROUNDS = 30
 BATCH_BYTES = 6 << 20
 STRETCH = 10
+GRID = 1 << 12
 
 
 @dataclass
@@ -293,6 +294,34 @@ def lettered_scores(texts: pa.Array, model: Field) -> tuple[np.ndarray, np.ndarr
     return word_scores(words, model.weights)[places[held]], count
 
 
+def evidence_counts(docs: DataFrame, model: Field) -> np.ndarray:
+    """How often each evidence occurs in the held-out texts of ``docs``: rows of a number of words, the evidence in steps of 1/``GRID``, and a count.
+
+    All of these texts count, whole and in pieces: as ``STRETCH`` words if they have that many, and cut into each smaller number of words.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", BATCH_BYTES):
+            texts = batch.column("text")
+            found, count = evidence(texts, model)
+            scores = lettered_scores(texts, model)[0]
+            sums = np.concatenate([np.zeros((1, scores.shape[1])), np.cumsum(scores, 0)])
+            nth = np.arange(len(scores)) - np.repeat(np.cumsum(count) - count, count)
+            left = np.repeat(count, count) - nth
+            for size in range(1, STRETCH + 1):
+                values = found[count >= STRETCH]
+                if size < STRETCH:
+                    first = np.flatnonzero((nth % size == 0) & (left >= size))
+                    piece = sums[first + size] - sums[first]
+                    values = (piece.max(1) - piece.mean(1)) / size
+                steps, times = np.unique(np.floor(values * GRID).astype(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(steps), size)), pa.array(steps), pa.array(times)], ["size", "step", "times"])
+
+    texts = docs.where(held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text")
+    counts = (texts.mapInArrow(run, "size long, step long, times long").groupBy("size", "step").agg(F.sum("times").alias("times"))
+              .orderBy("size", "step").toArrow())
+    return np.stack([c.to_numpy() for c in counts.columns], 1)
+
+
 def least_evidence(docs: DataFrame, model: Field) -> np.ndarray:
     """The evidence that a text in a learned language has, by its number of words; the last entry holds for ``STRETCH`` words and more.
 
@@ -300,16 +329,19 @@ def least_evidence(docs: DataFrame, model: Field) -> np.ndarray:
     that, and at most half of what 999 of 1,000 pieces of that length reach, since few words tell less.  Without held-out texts nothing is asked.
     """
     out = np.zeros(STRETCH + 1)
-    texts = pa.array(sample(docs.where(held_out()))[0], pa.large_string())
-    found, count = evidence(texts, model)
-    if not (count >= STRETCH).any() or len(model.languages) < 2:
+    if len(model.languages) < 2:
+        return out
+    counts = evidence_counts(docs, model)
+
+    def reached(size: int, share: float) -> float:
+        _, steps, times = counts[counts[:, 0] == size].T
+        return steps[np.searchsorted(np.cumsum(times), share * times.sum(), "right")] / GRID
+
+    if not (counts[:, 0] == STRETCH).any():
         return out
-    out[:] = np.quantile(found[count >= STRETCH], 0.01) / 4
-    sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(lettered_scores(texts, model)[0], 0)])
+    out[:] = reached(STRETCH, 0.01) / 4
     for size in range(1, STRETCH):
-        first = np.arange(0, len(sums) - size, size)
-        pieces_ = sums[first + size] - sums[first]
-        out[size] = min(out[size], np.quantile((pieces_.max(1) - pieces_.mean(1)) / size, 0.001) / 2)
+        out[size] = min(out[size], reached(size, 0.001) / 2)
     return out
 
 
