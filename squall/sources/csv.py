@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,6 +47,11 @@ def write_csv_table(df: DataFrame, path: str, compression: str = "bzip2", header
     )
 
 
+def csv_record(df: DataFrame) -> Column:
+    """Each row of ``df`` as the text that :func:`write_csv_table` writes for it, without the line break at its end."""
+    return F.to_csv(F.struct(*df.columns), _DIALECT | {"quoteAll": "true"})
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> DataFrame:
     reader = spark.read.schema(schema).options(**_DIALECT).option("mode", "FAILFAST")
     if not multi_line:
